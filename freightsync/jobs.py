@@ -7,11 +7,17 @@ size, skip).  These are the entry points a data team schedules or inspects.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightsync.operators.relational import filter_not_deleted
+from freightsync.operators.sequence import kth_key
 from freightsync.plans import drains, loads, reports, specs
-from freightsync.sources.stores import ParquetSources
+from freightsync.session import checkpoint_dir, materialize
+from freightsync.sources.stores import ParquetSources, ReplicaStore
+from freightsync.streaming import delivery
 
 
 def sources(spark: SparkSession, source_dir: str) -> ParquetSources:
@@ -210,6 +216,58 @@ def job_master_offset_drift(spark, source_dir, skip=17, batch_size=10) -> DataFr
     return drains.offset_drift(specs.JOB_MASTER, sources(spark, source_dir), skip, batch_size)
 
 
+# --- continuous delivery ------------------------------------------------------
+
+
+def _scratch(spark: SparkSession, name: str) -> str:
+    """A fresh folder for a job's sink and stream checkpoint in the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def job_costing_stream(spark, source_dir, skip=17, sink_dir=None) -> DataFrame:
+    """Costing lines streamed as they arrive, for every job the job master load accepts.
+
+    The accepted jobs are those after the first `skip` in key order whose
+    status is not soft-deleted.  Returns the delivered lines read back.
+    """
+    src = sources(spark, source_dir)
+    spec = specs.JOB_MASTER
+    jobs = src.table(spec.source)
+    kth = kth_key(jobs, spec.key, skip)
+    if kth is not None:
+        jobs = jobs.where(F.col(spec.key) > F.lit(kth))
+    elif skip > 0:
+        jobs = jobs.limit(0)
+    accepted = filter_not_deleted(jobs, spec.status, spec.deleted_code).select(spec.key)
+    stream = delivery.read_stream(spark, delivery.table_glob(source_dir, "jmjm2"), delivery.source_schema("jmjm2"))
+    rows = delivery.detail_lines_stream(stream, specs.JOB_COSTING, accepted, spec.key)
+    base = sink_dir or _scratch(spark, "job-costing-stream")
+    delivery.append_to_files(rows, f"{base}/JobCosting_Table", f"{base}/_checkpoint").awaitTermination()
+    return spark.read.parquet(f"{base}/JobCosting_Table")
+
+
+def air_export_dimension_stream(spark, source_dir, sink_dir=None) -> DataFrame:
+    """Dimension lines streamed as they arrive, for the waybills of the air export backlog."""
+    src = sources(spark, source_dir)
+    headers = materialize(loads.header_batch(specs.AIR_EXPORT_AWB, src, None, None).select("AwbNo"))
+    stream = delivery.read_stream(spark, delivery.table_glob(source_dir, "aeaw2"), delivery.source_schema("aeaw2"))
+    rows = delivery.detail_lines_stream(stream, specs.AIR_EXPORT_DIMENSION, headers, "AwbNo")
+    base = sink_dir or _scratch(spark, "air-export-dimension-stream")
+    delivery.append_to_files(rows, f"{base}/AirExportAWBDimension_Table", f"{base}/_checkpoint").awaitTermination()
+    return spark.read.parquet(f"{base}/AirExportAWBDimension_Table")
+
+
+def credit_invoice_stream(spark, source_dir, store_dir=None) -> DataFrame:
+    """Customer invoices streamed into the replica, with the load's dedup on each micro-batch."""
+    stream = delivery.read_stream(spark, delivery.table_glob(source_dir, "ivcr1"), delivery.source_schema("ivcr1"))
+    base = store_dir or _scratch(spark, "credit-invoice-stream")
+    store = ReplicaStore(spark, f"{base}/replica")
+    spec = specs.CREDIT_INVOICE
+    delivery.append_with_batch_dedup(stream, spec, store, f"{base}/_checkpoint").awaitTermination()
+    out = store.read(spec.target)
+    return out if out is not None else spark.createDataFrame([], loads.header_batch(spec, sources(spark, source_dir)).schema)
+
+
 # --- reports ------------------------------------------------------------------
 
 
@@ -251,6 +309,3 @@ def source_blank_profile(spark, source_dir) -> DataFrame:
 def source_key_cardinality_approx(spark, source_dir) -> DataFrame:
     """Approximate distinct business keys per source key column."""
     return reports.source_key_cardinality_approx(sources(spark, source_dir))
-
-
-__all__ = [name for name in dir() if not name.startswith("_") and name not in ("F", "DataFrame", "SparkSession")]

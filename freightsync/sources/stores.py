@@ -118,12 +118,19 @@ class ReplicaStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    COMMIT_SCHEMA = "table_name string, new_rows bigint, pass_id string, batch string, attempt string"
+
     def _commits(self) -> DataFrame | None:
         try:
-            return self.spark.read.parquet(f"{self.root}/_commits")
+            return self.spark.read.schema(self.COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
         except AnalysisException:
             return None
 
+    def is_committed(self, token: str) -> bool:
+        """Whether a batch named `token` was already published (a replay is then a no-op)."""
+        commits = self._commits()
+        return commits is not None and commits.where(F.col("batch") == F.lit(token)).limit(1).count() > 0
+
     def read(self, table: str) -> DataFrame | None:
         """The committed rows of a target, or None when nothing was ever committed."""
         commits = self._commits()
@@ -155,10 +162,18 @@ class ReplicaStore:
             df = positional(df, existing)
         df.write.mode("errorifexists").parquet(f"{self.root}/{table}/batch={token}/attempt={attempt}")
 
-    def commit(self, counts: Sequence[tuple[str, int]], token: str, attempt: str) -> None:
+    def committed_in_pass(self, pass_id: str) -> dict[str, int]:
+        """Tables a replication pass already published, with their new rows (one small row per table)."""
+        commits = self._commits()
+        if commits is None:
+            return {}
+        rows = commits.where(F.col("pass_id") == F.lit(pass_id)).select("table_name", "new_rows").collect()
+        return {r["table_name"]: int(r["new_rows"]) for r in rows}
+
+    def commit(self, counts: Sequence[tuple[str, int]], token: str, attempt: str, pass_id: str | None = None) -> None:
         """Publish the attempt's tables together with a single-file commit record."""
         record = self.spark.createDataFrame(
-            [(t, int(n)) for t, n in counts], "table_name string, new_rows bigint"
+            [(t, int(n), pass_id) for t, n in counts], "table_name string, new_rows bigint, pass_id string"
         ).coalesce(1)
         record.write.mode("errorifexists").parquet(f"{self.root}/_commits/batch={token}/attempt={attempt}")
 
