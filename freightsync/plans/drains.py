@@ -163,21 +163,19 @@ def job_master_drain(
             )
         )
     # Short runs at the end: each takes every joined row beyond its threshold.
-    segments = []
     loaded = full_runs * (n or 0)
-    run = full_runs + 1
-    x = loaded + s
-    while True:
-        c = joined_before(x)
-        rem = rows_total - c
-        if rem <= 0:
-            break
-        nxt = pos.where((F.col("_pos") > F.lit(x)) & (F.col("_w") > 0)).agg(F.min("_pos")).first()[0]
-        repeats = max(1, math.ceil((int(nxt) - x) / rem))
-        segments.append((run, repeats, c, rem, loaded))
-        run += repeats
-        loaded += repeats * rem
-        x += repeats * rem
+    x0 = loaded + s
+    if n is not None:
+        # Fewer than N joined rows lie beyond the last full run, so the live
+        # jobs there are fewer than N: a bounded list.
+        tail = [
+            (int(r["_pos"]), int(r["_cum"]))
+            for r in pos.where((F.col("_pos") > F.lit(x0)) & (F.col("_w") > 0)).select("_pos", "_cum").collect()
+        ]
+        base = joined_before(x0)
+    else:
+        tail, base = None, None
+    segments = _tail_segments(x0, loaded, full_runs + 1, rows_total, joined_before, pos, tail, base)
     if segments:
         seg = rows.sparkSession.createDataFrame(
             segments, "_run0 long, _repeats long, _c long, _rem long, _m long"
@@ -200,6 +198,33 @@ def job_master_drain(
     return _job_master_output(spec, out)
 
 
+def _tail_segments(x, loaded, run, rows_total, joined_before, pos, tail, base):
+    """Step through the short runs at the end in jumps of identical runs.
+
+    Each jump is (first run, repeats, joined rows before the threshold, rows
+    per run, rows loaded before).  With `tail` (the live jobs past the last
+    full run as (position, running count)) the steps need no Spark job.
+    """
+    segments = []
+    while True:
+        if tail is not None:
+            before = [c for p, c in tail if p <= x]
+            c = max(before) if before else base
+            later = [p for p, _ in tail if p > x]
+            nxt = min(later) if later else None
+        else:
+            c = joined_before(x)
+            nxt = pos.where((F.col("_pos") > F.lit(x)) & (F.col("_w") > 0)).agg(F.min("_pos")).first()[0]
+        rem = rows_total - c
+        if rem <= 0 or nxt is None:
+            return segments
+        repeats = max(1, math.ceil((int(nxt) - x) / rem))
+        segments.append((run, repeats, c, rem, loaded))
+        run += repeats
+        loaded += repeats * rem
+        x += repeats * rem
+
+
 def _job_master_output(spec: JobMasterSpec, rows: DataFrame) -> DataFrame:
     return rows.select(
         *clean_columns(spec.columns),

@@ -13,9 +13,11 @@ distributed Spark jobs.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freightsync.plans import specs
 from freightsync.plans.loads import SPEC_DEFAULT, batch_size_of, detail_batch, header_batch, job_master_batch
@@ -60,6 +62,7 @@ class GroupLoad:
     counts: dict[str, int] = field(default_factory=dict)
     attempt: str = field(default_factory=ReplicaStore.new_attempt)
     pass_id: str | None = None
+    batch_mark: object = None
 
     @property
     def token(self) -> str:
@@ -74,7 +77,9 @@ class GroupLoad:
         else:
             header = header_batch(spec, self.sources, self.mark, n)
         self.header = materialize(header)
-        self.counts[spec.target] = self.header.count()
+        stats = self.header.agg(F.count(F.lit(1)).alias("n"), F.max(mark_column(spec)).alias("m")).first()
+        self.counts[spec.target] = int(stats["n"])
+        self.batch_mark = stats["m"]
         if spec.detail is not None:
             lines = detail_batch(spec.detail, self.header, self.sources, bound=n)
             self.lines = materialize(lines)
@@ -112,7 +117,12 @@ class GroupLoad:
     def audit(self) -> list[tuple[str, int, int | None]]:
         """(target, new_rows, next_mark) for the header and its detail target."""
         spec = self.spec
-        rows = [(spec.target, self.counts.get(spec.target, 0), self.store.mark(spec.target, mark_column(spec)))]
+        if self.header is None:
+            next_mark = self.store.mark(spec.target, mark_column(spec))
+        else:
+            marks = [m for m in (self.mark, self.batch_mark if self.counts.get(spec.target) else None) if m is not None]
+            next_mark = max(marks) if marks else None
+        rows = [(spec.target, self.counts.get(spec.target, 0), next_mark)]
         if spec.detail is not None:
             rows.append((spec.detail.target, self.counts.get(spec.detail.target, 0), None))
         return rows
@@ -125,6 +135,7 @@ def replicate(
     loads: Sequence[HeaderSpec | JobMasterSpec] = CORE_LOADS,
     batch_size=SPEC_DEFAULT,
     pass_id: str | None = None,
+    parallel_groups: int = 8,
 ) -> DataFrame:
     """Run every load group once against `store` and return the per-target audit.
 
@@ -133,10 +144,12 @@ def replicate(
     their unchanged marks.  Without one, every call is a new pass.
     """
     done = store.committed_in_pass(pass_id) if pass_id else {}
-    audit = []
-    for spec in loads:
-        group = GroupLoad(spec, sources, store, batch_size, pass_id=pass_id)
-        audit.extend(group.run(done).audit())
+    groups = [GroupLoad(spec, sources, store, batch_size, pass_id=pass_id) for spec in loads]
+    # Groups share no data, so their Spark jobs are submitted concurrently and
+    # share the cluster; each group still publishes its own commit record.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_groups, len(groups)))) as pool:
+        finished = list(pool.map(lambda g: g.run(done), groups))
+    audit = [row for g in finished for row in g.audit()]
     return spark.createDataFrame(audit, AUDIT_SCHEMA)
 
 
