@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightsync.operators.relational import filter_not_deleted
-from freightsync.operators.sequence import kth_key
+from freightsync.operators.sequence import prefix_bound
 from freightsync.plans import drains, loads, reports, specs
 from freightsync.session import checkpoint_dir, materialize
 from freightsync.sources.stores import ParquetSources, ReplicaStore
@@ -233,9 +233,9 @@ def job_costing_stream(spark, source_dir, skip=17, sink_dir=None) -> DataFrame:
     src = sources(spark, source_dir)
     spec = specs.JOB_MASTER
     jobs = src.table(spec.source)
-    kth = kth_key(jobs, spec.key, skip)
-    if kth is not None:
-        jobs = jobs.where(F.col(spec.key) > F.lit(kth))
+    bound = prefix_bound(jobs, spec.key, skip)
+    if bound is not None and not bound[1]:
+        jobs = jobs.where(F.col(spec.key) > F.lit(bound[0]))
     elif skip > 0:
         jobs = jobs.limit(0)
     accepted = filter_not_deleted(jobs, spec.status, spec.deleted_code).select(spec.key)

@@ -64,17 +64,44 @@ def with_position(
 
 
 def kth_key(df: DataFrame, key: str, k: int, small: int = 100_000):
-    """The k-th smallest value of a unique key (None when k < 1 or beyond the rows).
+    """The k-th smallest value of a unique, non-null key (None when k < 1 or beyond the rows)."""
+    bound = prefix_bound(df, key, k, small)
+    return None if bound is None else bound[0]
 
-    A small k takes an ordered limit of k rows; a large k numbers the keys
-    across the cluster instead of merging k rows in one task.
+
+def prefix_bound(df: DataFrame, key: str, k: int, small: int = 100_000):
+    """The last key of the first k rows in key order (NULLs first), and whether a NULL is among them.
+
+    Excluding those rows is then `key > bound`, unless a NULL was among them:
+    like SQL's `NOT IN`, a NULL in the excluded set excludes every row.
+    Returns None when k < 1 or the table has fewer than k rows.  A small k
+    takes an ordered limit of k rows; a large k numbers the keys across the
+    cluster instead of merging k rows in one task.
     """
     if k < 1:
         return None
     keys = df.select(key)
+    order = F.col(key).asc_nulls_first()
     if k <= small:
-        row = keys.orderBy(F.col(key).asc()).limit(int(k)).agg(F.max(key).alias("m"), F.count(F.lit(1)).alias("n")).first()
-        return row["m"] if row["n"] == k else None
-    numbered = with_position(keys, [F.col(key).asc()], name="_kth_pos")
-    row = numbered.where(F.col("_kth_pos") == F.lit(int(k))).select(key).first()
-    return None if row is None else row[0]
+        row = (
+            keys.orderBy(order)
+            .limit(int(k))
+            .agg(
+                F.max(key).alias("m"),
+                F.count(F.lit(1)).alias("n"),
+                F.count(F.when(F.col(key).isNull(), F.lit(1))).alias("nulls"),
+            )
+            .first()
+        )
+        return (row["m"], row["nulls"] > 0) if row["n"] == k else None
+    numbered = with_position(keys, [order], name="_kth_pos")
+    row = (
+        numbered.where(F.col("_kth_pos") <= F.lit(int(k)))
+        .agg(
+            F.max(F.when(F.col("_kth_pos") == F.lit(int(k)), F.col(key))).alias("m"),
+            F.count(F.lit(1)).alias("n"),
+            F.count(F.when(F.col(key).isNull(), F.lit(1))).alias("nulls"),
+        )
+        .first()
+    )
+    return (row["m"], row["nulls"] > 0) if row["n"] == k else None

@@ -38,7 +38,7 @@ from freightsync.operators.relational import (
     semi_join_keys,
     BROADCAST_ROW_BOUND,
 )
-from freightsync.operators.sequence import kth_key, with_position
+from freightsync.operators.sequence import prefix_bound, with_position
 from freightsync.plans.specs import Col, DetailSpec, HeaderSpec, JobMasterSpec
 from freightsync.sources.stores import Sources
 
@@ -234,8 +234,12 @@ def job_master_batch(
     key = spec.key
     offset = s if loaded is not None else base + s
     if offset > 0:
-        kth = kth_key(jobs, key, offset)
-        jobs = jobs.where(F.col(key) > F.lit(kth)) if kth is not None else jobs.limit(0)
+        bound = prefix_bound(jobs, key, offset)
+        if bound is None or bound[1]:
+            # Fewer rows than the offset, or a NULL key in the skipped prefix.
+            jobs = jobs.limit(0)
+        else:
+            jobs = jobs.where(F.col(key) > F.lit(bound[0]))
     if loaded is not None:
         jobs = exclude_keys(jobs, key, loaded, loaded_column or key)
     jobs = filter_not_deleted(jobs, spec.status, spec.deleted_code)

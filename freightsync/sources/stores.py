@@ -91,6 +91,69 @@ class FrameSources(Sources):
         return self.fallback.table(name)
 
 
+class CatalogSources(Sources):
+    """Source tables registered in the session catalog, as `<database>.<name>`, checked on read."""
+
+    def __init__(self, spark: SparkSession, database: str | None = None, check: bool = True):
+        self.spark = spark
+        self.database = database
+        self.check = check
+
+    def raw(self, name: str) -> DataFrame:
+        return self.spark.table(f"{self.database}.{name}" if self.database else name)
+
+    def table(self, name: str) -> DataFrame:
+        df = self.raw(name)
+        return checked(df, name) if self.check and name in SOURCE_TYPES else df
+
+
+class JdbcSources(Sources):
+    """Source tables read over JDBC, split into parallel range reads on an integer column.
+
+    `partitioning` maps a table to (column, lower bound, upper bound, number of
+    partitions), for example the TrxNo range of a header table; other tables
+    are read in one partition.  Filters such as the mark reach the database as
+    a WHERE clause.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        url: str,
+        properties: Mapping[str, str] | None = None,
+        partitioning: Mapping[str, tuple[str, int, int, int]] | None = None,
+        check: bool = True,
+    ):
+        self.spark = spark
+        self.url = url
+        self.properties = dict(properties or {})
+        self.partitioning = dict(partitioning or {})
+        self.check = check
+
+    def raw(self, name: str) -> DataFrame:
+        if name in self.partitioning:
+            column, lower, upper, parts = self.partitioning[name]
+            return self.spark.read.jdbc(
+                self.url, name, column=column, lowerBound=lower, upperBound=upper,
+                numPartitions=parts, properties=self.properties,
+            )
+        return self.spark.read.jdbc(self.url, name, properties=self.properties)
+
+    def table(self, name: str) -> DataFrame:
+        df = self.raw(name)
+        return checked(df, name) if self.check and name in SOURCE_TYPES else df
+
+
+def register_views(sources: Sources, names: Sequence[str]) -> None:
+    """Register each source as a temporary view so ad-hoc SQL can read it.
+
+    Queries then bind values as named parameters, for example
+    `spark.sql("SELECT * FROM ivcr1 WHERE TrxNo > :mark", args={"mark": m})`.
+    """
+    for name in names:
+        sources.table(name).createOrReplaceTempView(name)
+
+
 def positional(df: DataFrame, schema: StructType) -> DataFrame:
     """Match `df` to `schema` by column position, as an INSERT without a column list.
 

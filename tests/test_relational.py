@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -19,8 +20,8 @@ from freightsync.operators.relational import (
     semi_join_keys,
 )
 from freightsync.operators.runs import _replay, _transfer_table, assign_runs
-from freightsync.operators.sequence import kth_key, with_position
-from freightsync.sources.stores import SchemaMismatch, positional
+from freightsync.operators.sequence import kth_key, prefix_bound, with_position
+from freightsync.sources.stores import CatalogSources, SchemaMismatch, positional, register_views
 
 
 def test_soft_delete_filter(spark):
@@ -108,7 +109,7 @@ def test_transfer_table_composes_like_one_pass(weights, capacity):
     chunks = [weights[a:b] for a, b in zip([0, *cut], [*cut, len(weights)]) if b > a]
     used, runs_before, got = 0, 0, []
     for chunk in chunks:
-        exits, starts = _transfer_table(__import__("numpy").array(chunk), capacity)
+        exits, starts = _transfer_table(np.array(chunk), capacity)
         run, take = _replay(chunk, capacity, used, runs_before)
         got.extend(zip(run.tolist(), take.tolist()))
         used, runs_before = int(exits[used]), runs_before + int(starts[used])
@@ -122,3 +123,19 @@ def test_assign_runs_matches_brute_force_over_many_chunks(spark):
     df = spark.createDataFrame(list(zip(trx, weights)), "TrxNo long, w long").repartition(4)
     got = assign_runs(df, "TrxNo", "w", capacity=10, chunk_rows=37).orderBy("TrxNo").collect()
     assert [(r["run"], r["take"]) for r in got] == brute_force_runs(weights, 10)
+
+
+def test_prefix_with_a_null_key_excludes_everything(spark):
+    df = spark.createDataFrame([(None,), ("J1",), ("J2",), ("J3",)], "k string")
+    assert prefix_bound(df, "k", 2) == ("J1", True)
+    clean = df.where("k IS NOT NULL")
+    assert prefix_bound(clean, "k", 2) == ("J2", False)
+    assert prefix_bound(clean, "k", 2, small=1) == ("J2", False)
+
+
+def test_catalog_sources_and_views(spark, tables):
+    tables.table("ivcr1", [{"TrxNo": 5, "RefNo": "A"}, {"TrxNo": 9, "RefNo": "B"}], 1).createOrReplaceTempView("ivcr1")
+    src = CatalogSources(spark)
+    register_views(src, ["ivcr1"])
+    got = spark.sql("SELECT TrxNo FROM ivcr1 WHERE TrxNo > :mark", args={"mark": 6}).collect()
+    assert [r[0] for r in got] == [9]
