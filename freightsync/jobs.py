@@ -211,6 +211,29 @@ def credit_invoice_repeat_refs(spark, source_dir, batch_size=10) -> DataFrame:
     return drains.repeated_keys(credit_invoice_drain(spark, source_dir, batch_size), "RefNo")
 
 
+def fanout_rows_lost(spark, source_dir, batch_size=10) -> DataFrame:
+    """Enrichment rows a repeated load never delivers because a run boundary cut their header."""
+    src = sources(spark, source_dir)
+    frames = [
+        drains.cut_fanout(spec, src, batch_size).select(F.lit(spec.enrichment.table).alias("join_name"), "*")
+        for spec in (specs.AIR_EXPORT_AWB, specs.SEA_EXPORT_BL)
+    ]
+    return frames[0].unionByName(frames[1])
+
+
+def replica_repeat_keys(spark, source_dir, batch_size=10) -> DataFrame:
+    """Business keys that reach a header replica more than once because dedup sees one run."""
+    src = sources(spark, source_dir)
+    frames = [
+        drains.repeated_business_keys(drains.header_drain(spec, src, batch_size), spec.target, spec.dedup)
+        for spec in (specs.AIR_EXPORT_AWB, specs.SEA_EXPORT_BL, specs.CUSTOMS_PRIVILEGE, specs.CREDIT_INVOICE)
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def job_master_offset_drift(spark, source_dir, skip=17, batch_size=10) -> DataFrame:
     """Jobs the offset cursor reloads or never loads, compared with the key cursor."""
     return drains.offset_drift(specs.JOB_MASTER, sources(spark, source_dir), skip, batch_size)

@@ -64,11 +64,7 @@ def header_drain(spec: HeaderSpec, sources: Sources, batch_size: int | None = 10
         out = rows.select(*clean_columns(spec.columns), "run")
     else:
         e = cleaned_enrichment(sources, spec.enrichment.table, spec.enrichment.key, spec.enriched_columns)
-        fan = e.groupBy("_join_key").agg(F.count(F.lit(1)).alias("_fan"))
-        weights = src.join(fan, trimmed_key(src[spec.enrichment.key]) == fan["_join_key"], "left").select(
-            spec.cursor, F.coalesce(F.col("_fan"), F.lit(1)).alias("_w")
-        )
-        packed = materialize(assign_runs(weights, spec.cursor, "_w", n))
+        packed = packed_headers(spec, sources, n, src, e)
         top = first_rows_per_key(e, F.col("_join_key"), ascending([ENRICHED + t for t in ties]), n)
         h = src.join(packed.select(spec.cursor, "run", "take"), spec.cursor)
         cond = (trimmed_key(h[spec.enrichment.key]) == top["_join_key"]) & (top["_rank"] <= h["take"])
@@ -79,6 +75,55 @@ def header_drain(spec: HeaderSpec, sources: Sources, batch_size: int | None = 10
     return out
 
 
+def packed_headers(
+    spec: HeaderSpec, sources: Sources, batch_size: int, src: DataFrame | None = None, e: DataFrame | None = None
+) -> DataFrame:
+    """Each header of an enriched cursor load with its joined rows (`_w`), run and rows taken."""
+    if src is None:
+        src = filter_not_null(sources.table(spec.source), spec.not_null)
+    if e is None:
+        e = cleaned_enrichment(sources, spec.enrichment.table, spec.enrichment.key, spec.enriched_columns)
+    fan = e.groupBy("_join_key").agg(F.count(F.lit(1)).alias("_fan"))
+    weights = src.join(fan, trimmed_key(src[spec.enrichment.key]) == fan["_join_key"], "left").select(
+        spec.cursor, F.coalesce(F.col("_fan"), F.lit(1)).alias("_w")
+    )
+    return assign_runs(weights, spec.cursor, "_w", int(batch_size))
+
+
+def cut_fanout(spec: HeaderSpec, sources: Sources, batch_size: int = 10) -> DataFrame:
+    """Headers whose joined rows were cut by a run boundary, with the rows that never load."""
+    packed = packed_headers(spec, sources, batch_size).where(F.col("take") < F.col("_w"))
+    keys = sources.table(spec.source).select(spec.cursor, F.col(spec.enrichment.key).alias("key_value"))
+    return packed.join(keys, spec.cursor).select(
+        F.col(spec.cursor).alias("TrxNo"),
+        "key_value",
+        "run",
+        F.col("_w").cast("bigint").alias("matches"),
+        F.col("take").cast("bigint").alias("loaded_rows"),
+        (F.col("_w") - F.col("take")).cast("bigint").alias("lost_rows"),
+    )
+
+
+def repeated_business_keys(drained: DataFrame, target: str, keys: tuple[str, ...], cursor: str = "TrxNo") -> DataFrame:
+    """Per dedup key of a drained header load: values loaded in more than one row."""
+    frames = []
+    for key in keys:
+        frames.append(
+            repeated_keys(drained, key, cursor).select(
+                F.lit(target).alias("target"),
+                F.lit(key).alias("key_column"),
+                F.col(key).alias("key_value"),
+                F.col("loads").cast("bigint"),
+                F.col("first_trxno").cast("bigint"),
+                F.col("last_trxno").cast("bigint"),
+            )
+        )
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def detail_drain(spec: HeaderSpec | JobMasterSpec, drained: DataFrame, sources: Sources) -> DataFrame:
     """Lines each run of a drained header load brings, with the run number."""
     return detail_runs(spec.detail, drained, sources)
