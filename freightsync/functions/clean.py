@@ -57,13 +57,21 @@ def null_to_zero_date(c: Column) -> Column:
     return F.coalesce(c, zero_date())
 
 
+# numeric(13,2) holds magnitudes below 10^11.
+MEASURE_LIMIT = 10**11
+
+
 def to_measure(c: Column) -> Column:
     """NULL becomes 0, then the value is rounded half away from zero to 2 places.
 
-    The cast follows ANSI semantics: a magnitude of 10^11 or more does not fit
-    numeric(13,2) and fails the job instead of being truncated or nulled.
+    A magnitude of 10^11 or more does not fit numeric(13,2) and fails the job
+    instead of being truncated or nulled, whatever the session's ANSI setting.
     """
-    return F.coalesce(c.cast(MEASURE_TYPE), F.lit(0).cast(MEASURE_TYPE))
+    rounded = F.round(F.coalesce(c, F.lit(0)), 2)
+    return F.when(
+        F.abs(rounded) >= F.lit(MEASURE_LIMIT),
+        F.raise_error(F.lit("measure does not fit numeric(13,2)")),
+    ).otherwise(rounded.cast(MEASURE_TYPE))
 
 
 def apply_rule(c: Column, rule: str) -> Column:

@@ -61,5 +61,19 @@ def test_measure_rounds_half_away_from_zero(spark):
 
 def test_measure_overflow_fails_instead_of_truncating(spark):
     df = column(spark, [Decimal("100000000000")], "decimal(18,5)")
-    with pytest.raises(Exception, match="(?i)overflow|out of range|NUMERIC_VALUE_OUT_OF_RANGE|cannot be represented"):
+    with pytest.raises(Exception, match="(?i)does not fit numeric"):
         df.select(to_measure(F.col("v"))).collect()
+
+
+def test_measure_overflow_fails_without_ansi_mode(spark):
+    df = column(spark, [Decimal("-99999999999.995"), Decimal("99999999999.99")], "decimal(18,5)")
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        assert df.limit(1).select(to_measure(F.col("v"))).count() == 1
+        with pytest.raises(Exception, match="numeric"):
+            df.select(to_measure(F.col("v"))).collect()
+        ok = column(spark, [Decimal("99999999999.99")], "decimal(18,5)")
+        assert ok.select(to_measure(F.col("v"))).first()[0] == Decimal("99999999999.99")
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
