@@ -225,8 +225,11 @@ def job_master_drain(
         seg = rows.sparkSession.createDataFrame(
             segments, "_run0 long, _repeats long, _c long, _rem long, _m long"
         )
-        # A handful of segments, one per jump: a bounded broadcast side.
-        tail = rows.join(F.broadcast(seg), rows["_g"] > seg["_c"])
+        # A handful of segments, one per jump: a bounded broadcast side.  Only
+        # rows past the first threshold can match, and those are fewer than N.
+        first = min(c for _, _, c, _, _ in segments)
+        tail_rows = rows.where(F.col("_g") > F.lit(first))
+        tail = tail_rows.join(F.broadcast(seg), tail_rows["_g"] > seg["_c"])
         tail = tail.withColumn("_j", F.explode(F.sequence(F.lit(0), F.col("_repeats") - 1)))
         parts.append(
             tail.select(
