@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from freightsync.plans import specs
 from freightsync.plans.drains import header_drain, job_master_drain, offset_drift
 from freightsync.plans.loads import header_batch, job_master_batch
+from freightsync.sources.stores import FrameSources
 
 
 def rows_of(df, cols):
@@ -98,3 +99,23 @@ def test_drain_without_batch_limit_is_one_backlog_run(tables):
     drained = header_drain(specs.CREDIT_INVOICE, src, None)
     assert rows_of(drained, ["run", "TrxNo"]) == [(1, 8), (1, 9)]
     assert drained.where(F.col("run") != 1).count() == 0
+
+
+def test_drain_does_not_depend_on_partitioning(tables, spark):
+    headers, flights = random_air_export(random.Random(21), n=60)
+    narrow = tables.sources(aeaw1=headers, aecs1=flights)
+    wide = FrameSources({k: v.repartition(7) for k, v in narrow.frames.items()})
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        first = rows_of(header_drain(specs.AIR_EXPORT_AWB, narrow, 5), ["run", "TrxNo", "FlightNo", "AwbType"])
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        second = rows_of(header_drain(specs.AIR_EXPORT_AWB, wide, 5), ["run", "TrxNo", "FlightNo", "AwbType"])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert first == second
+    # The mark never falls: each run's cursor values lie above the previous run's.
+    by_run = {}
+    for run, trx, _, _ in first:
+        by_run.setdefault(run, []).append(trx)
+    runs = sorted(by_run)
+    assert all(min(by_run[b]) > max(by_run[a]) for a, b in zip(runs, runs[1:]))
