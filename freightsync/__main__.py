@@ -1,7 +1,7 @@
 """Command line: run a replication pass or write any job's result.
 
-    spark-submit -m freightsync replicate --sources /data/ops --replica /data/replica --pass-id 2027-01-10
-    spark-submit -m freightsync job air_export_awb_backlog --sources /data/ops --out /data/reports/awb
+    python -m freightsync replicate --sources /data/ops --replica /data/replica --pass-id 2027-01-10
+    python -m freightsync job air_export_awb_backlog --sources /data/ops --out /data/reports/awb
 
 `replicate` prints the per-target audit; `job` writes the named job's result
 as Parquet.  The session's `spark.checkpoint.dir` must name a shared folder.
