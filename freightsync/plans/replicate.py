@@ -98,7 +98,8 @@ class GroupLoad:
     def commit(self) -> None:
         written = [(t, n) for t, n in self.counts.items() if n > 0]
         if written:
-            self.store.commit(written, self.token, self.attempt, self.pass_id)
+            marks = {self.spec.target: self.batch_mark} if self.batch_mark is not None else {}
+            self.store.commit(written, self.token, self.attempt, self.pass_id, marks)
 
     def targets(self) -> list[str]:
         return [self.spec.target] + ([self.spec.detail.target] if self.spec.detail is not None else [])

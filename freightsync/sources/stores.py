@@ -181,7 +181,7 @@ class ReplicaStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    COMMIT_SCHEMA = "table_name string, new_rows bigint, pass_id string, batch string, attempt string"
+    COMMIT_SCHEMA = "table_name string, new_rows bigint, pass_id string, mark bigint, batch string, attempt string"
 
     def _commits(self) -> DataFrame | None:
         try:
@@ -212,11 +212,26 @@ class ReplicaStore:
         return None if df is None else df.schema
 
     def mark(self, table: str, column: str):
-        """High-water mark: MAX(column) over the committed rows; None when empty."""
-        df = self.read(table)
-        if df is None:
+        """High-water mark: MAX(column) over the committed rows; None when empty.
+
+        Batches record their own mark in the commit log, so the mark is read
+        from one small row per batch instead of scanning the target; a table
+        with batches that recorded none is scanned.
+        """
+        commits = self._commits()
+        if commits is None:
             return None
-        return df.agg(F.max(column)).first()[0]
+        row = (
+            commits.where(F.col("table_name") == F.lit(table))
+            .agg(F.max("mark").alias("m"), F.count(F.lit(1)).alias("n"), F.count("mark").alias("known"))
+            .first()
+        )
+        if row["n"] == 0:
+            return None
+        if row["known"] == row["n"]:
+            return row["m"]
+        df = self.read(table)
+        return None if df is None else df.agg(F.max(column)).first()[0]
 
     def write_attempt(self, table: str, df: DataFrame, token: str, attempt: str) -> None:
         """Write one table's batch into its own attempt folder (invisible until committed)."""
@@ -233,10 +248,22 @@ class ReplicaStore:
         rows = commits.where(F.col("pass_id") == F.lit(pass_id)).select("table_name", "new_rows").collect()
         return {r["table_name"]: int(r["new_rows"]) for r in rows}
 
-    def commit(self, counts: Sequence[tuple[str, int]], token: str, attempt: str, pass_id: str | None = None) -> None:
-        """Publish the attempt's tables together with a single-file commit record."""
+    def commit(
+        self,
+        counts: Sequence[tuple[str, int]],
+        token: str,
+        attempt: str,
+        pass_id: str | None = None,
+        marks: Mapping[str, int] | None = None,
+    ) -> None:
+        """Publish the attempt's tables together with a single-file commit record.
+
+        `marks` gives the highest cursor value each table's batch holds.
+        """
+        marks = dict(marks or {})
         record = self.spark.createDataFrame(
-            [(t, int(n), pass_id) for t, n in counts], "table_name string, new_rows bigint, pass_id string"
+            [(t, int(n), pass_id, marks.get(t)) for t, n in counts],
+            "table_name string, new_rows bigint, pass_id string, mark bigint",
         ).coalesce(1)
         record.write.mode("errorifexists").parquet(f"{self.root}/_commits/batch={token}/attempt={attempt}")
 

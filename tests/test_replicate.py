@@ -81,3 +81,16 @@ def test_positional_append_into_existing_target(tables, spark, tmp_path):
     assert sorted(tuple(r) for r in store.read("T").collect()) == [(1, "x"), (2, "y")]
     assert store.read("T").columns == ["id", "name"]
     assert store.mark("T", "id") == 2
+
+
+def test_mark_comes_from_the_commit_log(tables, spark, tmp_path):
+    store = ReplicaStore(spark, str(tmp_path / "replica"))
+    rows = spark.createDataFrame([(3, "x"), (8, "y")], "TrxNo long, name string")
+    store.write_attempt("T", rows, "mnone", "a1")
+    store.commit([("T", 2)], "mnone", "a1", marks={"T": 8})
+    assert store.mark("T", "TrxNo") == 8
+    # A batch that recorded no mark makes the store scan the committed rows.
+    store.write_attempt("T", spark.createDataFrame([(11, "z")], "TrxNo long, name string"), "m8", "a2")
+    store.commit([("T", 1)], "m8", "a2")
+    assert store.mark("T", "TrxNo") == 11
+    assert store.mark("U", "TrxNo") is None
