@@ -173,15 +173,16 @@ class ReplicaStore:
     """The replica: one folder per target table under `root`, plus a commit log.
 
     Layout: `<root>/<table>/batch=<token>/attempt=<id>/part-*.parquet` and
-    `<root>/_commits/batch=<token>/attempt=<id>/` listing the tables of one
-    published group batch.  Only committed attempts are part of a table.
+    `<root>/_commits/attempt=<id>/part-*.parquet`, one file per attempt whose
+    rows name the (table, batch) pairs it publishes, with their row counts and
+    marks.  Only committed (batch, attempt) pairs are part of a table.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    COMMIT_SCHEMA = "table_name string, new_rows bigint, pass_id string, mark bigint, batch string, attempt string"
+    COMMIT_SCHEMA = "table_name string, batch string, new_rows bigint, pass_id string, mark bigint, attempt string"
 
     def _commits(self) -> DataFrame | None:
         try:
@@ -262,10 +263,38 @@ class ReplicaStore:
         """
         marks = dict(marks or {})
         record = self.spark.createDataFrame(
-            [(t, int(n), pass_id, marks.get(t)) for t, n in counts],
-            "table_name string, new_rows bigint, pass_id string, mark bigint",
-        ).coalesce(1)
-        record.write.mode("errorifexists").parquet(f"{self.root}/_commits/batch={token}/attempt={attempt}")
+            [(t, token, int(n), pass_id, marks.get(t)) for t, n in counts],
+            "table_name string, batch string, new_rows bigint, pass_id string, mark bigint",
+        )
+        self.commit_records(record, attempt)
+
+    def commit_records(self, records: DataFrame, attempt: str) -> None:
+        """Publish many (table, batch) pairs of one attempt with one commit file.
+
+        `records` has table_name, batch, new_rows, pass_id and mark; it holds one
+        row per published batch, so it stays small next to the data.
+        """
+        records.select("table_name", "batch", "new_rows", "pass_id", "mark").coalesce(1).write.mode(
+            "errorifexists"
+        ).parquet(f"{self.root}/_commits/attempt={attempt}")
+
+    def write_runs(self, table: str, df: DataFrame, batch_column: str, attempt: str) -> None:
+        """Write many batches of one table in one distributed job, one folder per batch.
+
+        `batch_column` names each row's batch token; the rows are invisible
+        until `commit_records` publishes their (table, batch) pairs.
+        """
+        columns = [c for c in df.columns if c != batch_column]
+        names = columns
+        existing = self.schema(table)
+        if existing is not None:
+            names = positional(df.select(*columns), existing).columns
+        out = df.select(
+            *[F.col(c).alias(n) for c, n in zip(columns, names)],
+            F.col(batch_column).alias("batch"),
+            F.lit(attempt).alias("attempt"),
+        )
+        out.write.partitionBy("batch", "attempt").mode("append").parquet(f"{self.root}/{table}")
 
     @staticmethod
     def new_attempt() -> str:

@@ -94,3 +94,21 @@ def test_mark_comes_from_the_commit_log(tables, spark, tmp_path):
     store.commit([("T", 1)], "m8", "a2")
     assert store.mark("T", "TrxNo") == 11
     assert store.mark("U", "TrxNo") is None
+
+
+def test_published_drain_is_the_replica_and_later_passes_resume_after_it(tables, spark, tmp_path):
+    from freightsync.plans.drains import detail_drain, header_drain
+    from freightsync.plans.replicate import publish_drain
+
+    src = invoice_sources(tables)
+    store = ReplicaStore(spark, str(tmp_path / "replica"))
+    drained = header_drain(specs.CREDIT_INVOICE, src, 4)
+    lines = detail_drain(specs.CREDIT_INVOICE, drained, src)
+    counts = publish_drain(store, specs.CREDIT_INVOICE, drained, lines)
+    assert counts == {"CreditInvoice_Table": drained.count(), "CreditInvoice_Detail_Table": lines.count()}
+    assert sorted(tuple(r) for r in store.read("CreditInvoice_Table").collect()) == sorted(
+        tuple(r) for r in drained.drop("run").collect()
+    )
+    assert store.mark("CreditInvoice_Table", "TrxNo") == 29
+    again = audit(replicate(spark, src, store, (specs.CREDIT_INVOICE,)))
+    assert again["CreditInvoice_Table"] == (0, 29)
