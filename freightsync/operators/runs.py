@@ -9,8 +9,10 @@ evaluated as a chain of small state machines: the state between chunks is how
 many slots of the current run are already used.
 
 1. each chunk computes its transfer table: for every entry state, the exit
-   state and the number of runs started inside it (O(N + chunk) per chunk);
-2. the driver composes those tables in chunk order (chunks x N small integers);
+   state and the number of runs started inside it.  States that cannot close
+   a run inside the chunk follow one linear rule, so a chunk lists at most
+   min(N, chunk weight) + 1 states;
+2. the driver composes those tables in chunk order (small integers only);
 3. each chunk replays its rows from its known entry state.
 
 Both passes are grouped pandas functions over bounded chunks; all row data
@@ -34,8 +36,8 @@ def runs_of_unit_rows(df: DataFrame, position: str, capacity: int) -> DataFrame:
     return df.withColumn("run", ((F.col(position) - 1) / F.lit(capacity)).cast("long").cast("int") + 1)
 
 
-def _transfer_table(weights: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Exit state and runs started in a chunk, for each entry state 0..capacity-1."""
+def _table_for(weights: np.ndarray, capacity: int, states: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Exit state and runs started in a chunk for each entry state in `states`."""
     n = len(weights)
     prefix = np.cumsum(weights, dtype=np.int64)
     before = np.concatenate(([0], prefix[:-1])) if n else np.zeros(0, dtype=np.int64)
@@ -44,7 +46,7 @@ def _transfer_table(weights: np.ndarray, capacity: int) -> tuple[np.ndarray, np.
     # A fresh run starting at header i ends at the first header j whose running
     # total reaches before[i] + capacity; the next fresh run starts at j + 1.
     ends = np.searchsorted(prefix, before + capacity, side="left")
-    total = prefix[-1] if n else 0
+    total = int(prefix[-1]) if n else 0
     for i in range(n - 1, -1, -1):
         j = ends[i]
         if j >= n:
@@ -53,18 +55,36 @@ def _transfer_table(weights: np.ndarray, capacity: int) -> tuple[np.ndarray, np.
         else:
             exit_from[i] = exit_from[j + 1]
             starts_from[i] = 1 + starts_from[j + 1]
-    exits = np.zeros(capacity, dtype=np.int64)
-    starts = np.zeros(capacity, dtype=np.int64)
-    exits[0], starts[0] = exit_from[0], starts_from[0]
-    for used in range(1, capacity):
-        j = np.searchsorted(prefix, capacity - used, side="left") if n else n
-        if j >= n:
-            exits[used], starts[used] = used + total, 0
-        else:
-            exits[used], starts[used] = exit_from[j + 1], starts_from[j + 1]
+    states = np.asarray(states, dtype=np.int64)
+    # An open run with `used` slots taken closes at the first header whose
+    # running total reaches the slots it has left; state 0 starts fresh.
+    j = np.searchsorted(prefix, capacity - states, side="left") if n else np.full(len(states), n)
+    inside = j < n
+    nxt = np.minimum(j + 1, n)
+    exits = np.where(states == 0, exit_from[0], np.where(inside, exit_from[nxt], states + total))
+    starts = np.where(states == 0, starts_from[0], np.where(inside, starts_from[nxt], 0))
     return exits, starts
 
 
+def _transfer_table(weights: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Exit state and runs started in a chunk, for each entry state 0..capacity-1."""
+    return _table_for(weights, capacity, np.arange(capacity, dtype=np.int64))
+
+
+def _compact_table(weights: np.ndarray, capacity: int) -> tuple[int, int, np.ndarray, np.ndarray, np.ndarray]:
+    """The transfer table without its linear part.
+
+    Entry states 1 <= used < low cannot close a run inside the chunk, so their
+    exit is used + total and they start no run; only state 0 and the states
+    from `low` up are listed.  Returns (low, total, states, exits, starts).
+    """
+    total = int(np.sum(weights, dtype=np.int64))
+    low = max(1, capacity - total)
+    states = np.concatenate(([0], np.arange(low, capacity, dtype=np.int64)))
+    exits, starts = _table_for(weights, capacity, states)
+    return low, total, states, exits, starts
+
+
 def _replay(weights: np.ndarray, capacity: int, used: int, runs_before: int) -> tuple[np.ndarray, np.ndarray]:
     """Run number and rows taken for each header of a chunk, from a known entry state."""
     run = np.empty(len(weights), dtype=np.int64)
@@ -95,30 +115,35 @@ def assign_runs(df: DataFrame, cursor: str, weight: str, capacity: int, chunk_ro
 
     def transfer(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_pos")
-        exits, starts = _transfer_table(pdf[weight].to_numpy(dtype=np.int64), capacity)
+        low, total, states, exits, starts = _compact_table(pdf[weight].to_numpy(dtype=np.int64), capacity)
         return pd.DataFrame(
             {
-                "_chunk": np.repeat(pdf["_chunk"].iloc[0], capacity),
-                "used": np.arange(capacity, dtype=np.int64),
+                "_chunk": np.repeat(pdf["_chunk"].iloc[0], len(states)),
+                "used": states,
                 "exit": exits,
                 "starts": starts,
+                "low": np.repeat(low, len(states)),
+                "total": np.repeat(total, len(states)),
             }
         )
 
+    # At most min(capacity, chunk weight) + 1 small rows per chunk.
     tables = (
         chunked.groupBy("_chunk")
-        .applyInPandas(transfer, "_chunk long, used long, exit long, starts long")
+        .applyInPandas(transfer, "_chunk long, used long, exit long, starts long, low long, total long")
         .collect()
     )
-    # Compose the per-chunk tables in chunk order: chunks x capacity small integers.
-    by_chunk: dict[int, dict[int, tuple[int, int]]] = {}
+    by_chunk: dict[int, tuple[int, int, dict[int, tuple[int, int]]]] = {}
     for r in tables:
-        by_chunk.setdefault(r["_chunk"], {})[r["used"]] = (r["exit"], r["starts"])
+        low, total, listed = by_chunk.setdefault(r["_chunk"], (r["low"], r["total"], {}))
+        listed[r["used"]] = (r["exit"], r["starts"])
+    # Compose the per-chunk tables in chunk order.
     entry_rows = []
     used, runs_before = 0, 0
     for chunk in sorted(by_chunk):
         entry_rows.append((int(chunk), int(used), int(runs_before)))
-        used, started = by_chunk[chunk][used]
+        low, total, listed = by_chunk[chunk]
+        used, started = listed[used] if used in listed else (used + total, 0)
         runs_before += started
     entries = spark.createDataFrame(entry_rows, "_chunk long, _entry_used long, _runs_before long")
 

@@ -139,3 +139,11 @@ def test_catalog_sources_and_views(spark, tables):
     register_views(src, ["ivcr1"])
     got = spark.sql("SELECT TrxNo FROM ivcr1 WHERE TrxNo > :mark", args={"mark": 6}).collect()
     assert [r[0] for r in got] == [9]
+
+
+def test_assign_runs_with_batches_larger_than_chunks(spark):
+    rng = random.Random(4)
+    weights = [rng.choice([1, 2, 5, 40]) for _ in range(300)]
+    df = spark.createDataFrame(list(enumerate(weights, start=1)), "TrxNo long, w long")
+    got = assign_runs(df, "TrxNo", "w", capacity=97, chunk_rows=11).orderBy("TrxNo").collect()
+    assert [(r["run"], r["take"]) for r in got] == brute_force_runs(weights, 97)
