@@ -21,8 +21,11 @@ stays on the executors.
 
 from __future__ import annotations
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +33,10 @@ from freightsync.operators.sequence import with_position
 
 CHUNK_ROWS = 200_000
 
+# The per-chunk functions run in Python workers, where this package may not be
+# installed: ship them with each task instead of by import path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def runs_of_unit_rows(df: DataFrame, position: str, capacity: int) -> DataFrame:
     """Run numbers when every header uses one slot: consecutive blocks of `capacity`."""
