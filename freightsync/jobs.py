@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from freightsync.operators.relational import filter_not_deleted
 from freightsync.operators.sequence import prefix_bound
 from freightsync.plans import drains, loads, reports, specs
+from freightsync.plans.replicate import publish_drain
 from freightsync.session import checkpoint_dir, materialize
 from freightsync.sources.stores import ParquetSources, ReplicaStore
 from freightsync.streaming import delivery
@@ -156,59 +157,82 @@ def customs_privilege_current(spark, source_dir) -> DataFrame:
 # --- drains: the replica after repeating a load until it loads nothing --------
 
 
-def job_master_drain(spark, source_dir, skip=17, batch_size=10) -> DataFrame:
-    """Every run of the offset-cursor job master load from an empty target, with `run`."""
-    return drains.job_master_drain(specs.JOB_MASTER, sources(spark, source_dir), skip, batch_size)
+def _published(spark, spec, src, drained, with_lines, replica_dir, name) -> DataFrame:
+    """Append every run to a replica (fresh by default); return the appended rows with `run`.
+
+    The drained headers are checkpointed once; their lines, when wanted, are
+    derived from that copy, so headers and lines describe the same runs.
+    """
+    store = ReplicaStore(spark, replica_dir or _scratch(spark, name))
+    drained = materialize(drained)
+    lines = materialize(drains.detail_drain(spec, drained, src)) if with_lines else None
+    publish_drain(store, spec, drained, lines)
+    return drained if lines is None else lines
 
 
-def job_costing_drain(spark, source_dir, skip=17, batch_size=10) -> DataFrame:
-    """Costing lines each job master run brings, with `run`."""
+def job_master_drain(spark, source_dir, skip=17, batch_size=10, replica_dir=None) -> DataFrame:
+    """Every run of the offset-cursor job master load from an empty target, appended to a replica, with `run`."""
     src = sources(spark, source_dir)
     drained = drains.job_master_drain(specs.JOB_MASTER, src, skip, batch_size)
-    return drains.detail_drain(specs.JOB_MASTER, drained, src)
+    return _published(spark, specs.JOB_MASTER, src, drained, False, replica_dir, "job-master-drain")
 
 
-def air_export_drain(spark, source_dir, batch_size=10) -> DataFrame:
-    """Every run of the air export waybill load from an empty target, with `run`."""
-    return drains.header_drain(specs.AIR_EXPORT_AWB, sources(spark, source_dir), batch_size)
+def job_costing_drain(spark, source_dir, skip=17, batch_size=10, replica_dir=None) -> DataFrame:
+    """Costing lines each job master run brings, appended with their headers, with `run`."""
+    src = sources(spark, source_dir)
+    drained = drains.job_master_drain(specs.JOB_MASTER, src, skip, batch_size)
+    return _published(spark, specs.JOB_MASTER, src, drained, True, replica_dir, "job-costing-drain")
 
 
-def air_export_dimension_drain(spark, source_dir, batch_size=10) -> DataFrame:
-    """Dimension lines each air export run brings, with `run`."""
+def _header_drain(spec, spark, source_dir, batch_size, replica_dir, name, with_lines=False) -> DataFrame:
     src = sources(spark, source_dir)
-    return drains.detail_drain(specs.AIR_EXPORT_AWB, drains.header_drain(specs.AIR_EXPORT_AWB, src, batch_size), src)
+    drained = drains.header_drain(spec, src, batch_size)
+    return _published(spark, spec, src, drained, with_lines, replica_dir, name)
 
 
-def sea_export_drain(spark, source_dir, batch_size=10) -> DataFrame:
-    """Every run of the sea export B/L load from an empty target, with `run`."""
-    return drains.header_drain(specs.SEA_EXPORT_BL, sources(spark, source_dir), batch_size)
+def air_export_drain(spark, source_dir, batch_size=10, replica_dir=None) -> DataFrame:
+    """Every run of the air export waybill load from an empty target, appended to a replica, with `run`."""
+    return _header_drain(specs.AIR_EXPORT_AWB, spark, source_dir, batch_size, replica_dir, "air-export-drain")
 
 
-def sea_export_cargo_drain(spark, source_dir, batch_size=10) -> DataFrame:
-    """Container lines each sea export run brings, with `run`."""
-    src = sources(spark, source_dir)
-    return drains.detail_drain(specs.SEA_EXPORT_BL, drains.header_drain(specs.SEA_EXPORT_BL, src, batch_size), src)
+def air_export_dimension_drain(spark, source_dir, batch_size=10, replica_dir=None) -> DataFrame:
+    """Dimension lines each air export run brings, appended with their waybills, with `run`."""
+    return _header_drain(
+        specs.AIR_EXPORT_AWB, spark, source_dir, batch_size, replica_dir, "air-export-dimension-drain", True
+    )
 
 
-def customs_privilege_drain(spark, source_dir, batch_size=10) -> DataFrame:
-    """Every run of the customs privilege load from an empty target, with `run`."""
-    return drains.header_drain(specs.CUSTOMS_PRIVILEGE, sources(spark, source_dir), batch_size)
+def sea_export_drain(spark, source_dir, batch_size=10, replica_dir=None) -> DataFrame:
+    """Every run of the sea export B/L load from an empty target, appended to a replica, with `run`."""
+    return _header_drain(specs.SEA_EXPORT_BL, spark, source_dir, batch_size, replica_dir, "sea-export-drain")
 
 
-def credit_invoice_drain(spark, source_dir, batch_size=10) -> DataFrame:
-    """Every run of the customer invoice load from an empty target, with `run`."""
-    return drains.header_drain(specs.CREDIT_INVOICE, sources(spark, source_dir), batch_size)
+def sea_export_cargo_drain(spark, source_dir, batch_size=10, replica_dir=None) -> DataFrame:
+    """Container lines each sea export run brings, appended with their B/Ls, with `run`."""
+    return _header_drain(specs.SEA_EXPORT_BL, spark, source_dir, batch_size, replica_dir, "sea-export-cargo-drain", True)
 
 
-def credit_invoice_detail_drain(spark, source_dir, batch_size=10) -> DataFrame:
-    """Invoice lines each customer invoice run brings, with `run`."""
-    src = sources(spark, source_dir)
-    return drains.detail_drain(specs.CREDIT_INVOICE, drains.header_drain(specs.CREDIT_INVOICE, src, batch_size), src)
+def customs_privilege_drain(spark, source_dir, batch_size=10, replica_dir=None) -> DataFrame:
+    """Every run of the customs privilege load from an empty target, appended to a replica, with `run`."""
+    return _header_drain(specs.CUSTOMS_PRIVILEGE, spark, source_dir, batch_size, replica_dir, "customs-privilege-drain")
+
+
+def credit_invoice_drain(spark, source_dir, batch_size=10, replica_dir=None) -> DataFrame:
+    """Every run of the customer invoice load from an empty target, appended to a replica, with `run`."""
+    return _header_drain(specs.CREDIT_INVOICE, spark, source_dir, batch_size, replica_dir, "credit-invoice-drain")
+
+
+def credit_invoice_detail_drain(spark, source_dir, batch_size=10, replica_dir=None) -> DataFrame:
+    """Invoice lines each customer invoice run brings, appended with their invoices, with `run`."""
+    return _header_drain(
+        specs.CREDIT_INVOICE, spark, source_dir, batch_size, replica_dir, "credit-invoice-detail-drain", True
+    )
 
 
 def credit_invoice_repeat_refs(spark, source_dir, batch_size=10) -> DataFrame:
     """References that reach the invoice replica more than once because dedup sees one batch."""
-    return drains.repeated_keys(credit_invoice_drain(spark, source_dir, batch_size), "RefNo")
+    drained = drains.header_drain(specs.CREDIT_INVOICE, sources(spark, source_dir), batch_size)
+    return drains.repeated_keys(drained, "RefNo")
 
 
 def fanout_rows_lost(spark, source_dir, batch_size=10) -> DataFrame:

@@ -179,41 +179,24 @@ def publish_drain(
 ) -> dict[str, int]:
     """Append every run of a drained load to its targets, as the repeated load would.
 
-    Each run becomes its own batch folder (`r<run>`), written for all runs in
-    one distributed job per table; one commit file then publishes every run of
-    the header and line targets together, with each run's row count and mark.
-    Returns the rows appended per target.
+    The union of all runs is written once per target (one distributed job,
+    one batch folder, however many runs there are) and published by one
+    commit record holding each target's rows and the header's new mark.
+    `drained` and `lines` carry a `run` column, which the targets do not
+    store.  Returns the rows appended per target.
     """
-    drained = materialize(drained)
     attempt = ReplicaStore.new_attempt()
-    token = F.concat(F.lit("r"), F.col("run").cast("string"))
+    token = "d" + attempt[1:]
     columns = [c.name for c in spec.columns] + ([spec.id_column] if isinstance(spec, JobMasterSpec) else [])
-    store.write_runs(spec.target, drained.select(*columns, token.alias("_batch")), "_batch", attempt)
-    records = drained.groupBy("run").agg(
-        F.count(F.lit(1)).alias("new_rows"), F.max(mark_column(spec)).cast("bigint").alias("mark")
-    ).select(
-        F.lit(spec.target).alias("table_name"),
-        token.alias("batch"),
-        "new_rows",
-        F.lit(pass_id).cast("string").alias("pass_id"),
-        "mark",
-    )
+    stats = drained.agg(F.count(F.lit(1)).alias("n"), F.max(mark_column(spec)).alias("m")).first()
+    counts = {spec.target: int(stats["n"])}
+    if counts[spec.target] > 0:
+        store.write_attempt(spec.target, drained.select(*columns), token, attempt)
     if lines is not None and spec.detail is not None:
-        lines = materialize(lines)
-        detail_columns = [c.name for c in spec.detail.columns]
-        store.write_runs(spec.detail.target, lines.select(*detail_columns, token.alias("_batch")), "_batch", attempt)
-        records = records.unionByName(
-            lines.groupBy("run")
-            .agg(F.count(F.lit(1)).alias("new_rows"))
-            .select(
-                F.lit(spec.detail.target).alias("table_name"),
-                token.alias("batch"),
-                "new_rows",
-                F.lit(pass_id).cast("string").alias("pass_id"),
-                F.lit(None).cast("bigint").alias("mark"),
-            )
-        )
-    records = materialize(records)
-    store.commit_records(records, attempt)
-    totals = records.groupBy("table_name").agg(F.sum("new_rows").alias("n")).collect()
-    return {r["table_name"]: int(r["n"]) for r in totals}
+        counts[spec.detail.target] = lines.count()
+        if counts[spec.detail.target] > 0:
+            store.write_attempt(spec.detail.target, lines.select(*[c.name for c in spec.detail.columns]), token, attempt)
+    written = [(t, n) for t, n in counts.items() if n > 0]
+    if written:
+        store.commit(written, token, attempt, pass_id, {spec.target: stats["m"]} if stats["m"] is not None else {})
+    return counts

@@ -278,24 +278,6 @@ class ReplicaStore:
             "errorifexists"
         ).parquet(f"{self.root}/_commits/attempt={attempt}")
 
-    def write_runs(self, table: str, df: DataFrame, batch_column: str, attempt: str) -> None:
-        """Write many batches of one table in one distributed job, one folder per batch.
-
-        `batch_column` names each row's batch token; the rows are invisible
-        until `commit_records` publishes their (table, batch) pairs.
-        """
-        columns = [c for c in df.columns if c != batch_column]
-        names = columns
-        existing = self.schema(table)
-        if existing is not None:
-            names = positional(df.select(*columns), existing).columns
-        out = df.select(
-            *[F.col(c).alias(n) for c, n in zip(columns, names)],
-            F.col(batch_column).alias("batch"),
-            F.lit(attempt).alias("attempt"),
-        )
-        out.write.partitionBy("batch", "attempt").mode("append").parquet(f"{self.root}/{table}")
-
     @staticmethod
     def new_attempt() -> str:
         return "a" + uuid.uuid4().hex
