@@ -12,7 +12,7 @@ many slots of the current run are already used.
    state and the number of runs started inside it.  States that cannot close
    a run inside the chunk follow one linear rule, so a chunk lists at most
    min(N, chunk weight) + 1 states;
-2. the driver composes those tables in chunk order (small integers only);
+2. Spark's driver composes those tables in chunk order (small integers only);
 3. each chunk replays its rows from its known entry state.
 
 Both passes are grouped pandas functions over bounded chunks; all row data

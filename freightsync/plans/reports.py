@@ -1,7 +1,7 @@
 """Data-quality and planning reports over the operational sources.
 
 Each report is one or a few aggregations per table, combined with
-`unionByName`; none collects rows to the driver.
+`unionByName`; none collects rows to Spark's driver.
 """
 
 from __future__ import annotations
