@@ -53,3 +53,22 @@ def test_mark_reaches_the_parquet_scan_and_no_python_udf(spark, data_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "GreaterThan(TrxNo,5000)" in plan.replace(" ", "")
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_approximate_key_cardinality_is_within_five_percent(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    got = {(r["table_name"], r["key_column"]): r for r in jobs.source_key_cardinality_approx(spark, folder).collect()}
+    con = duckdb.connect()
+    for (table, column), row in got.items():
+        rows, exact = con.execute(
+            f"SELECT count(*), count(DISTINCT {column}) FROM read_parquet('{folder}/{table}.parquet')"
+        ).fetchone()
+        assert row["rows"] == rows
+        assert abs(row["approx_distinct"] - exact) <= 0.05 * exact
+
+
+def test_invoice_stream_of_one_file_equals_the_backlog(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    streamed = [tuple(canon(v) for v in r) for r in jobs.credit_invoice_stream(spark, folder).collect()]
+    backlog = [tuple(canon(v) for v in r) for r in jobs.credit_invoice_backlog(spark, folder).collect()]
+    assert Counter(streamed) == Counter(backlog)
