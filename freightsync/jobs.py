@@ -258,6 +258,30 @@ def replica_repeat_keys(spark, source_dir, batch_size=10) -> DataFrame:
     return out
 
 
+def drain_run_summary(spark, source_dir, batch_size=10, skip=17) -> DataFrame:
+    """How many runs each header load needs to catch up from empty at this batch size.
+
+    One row per header target: runs, rows appended over all runs and the mark
+    the target ends at (highest TrxNo, or highest id for the job master).
+    """
+    src = sources(spark, source_dir)
+    parts = [(specs.JOB_MASTER, drains.job_master_drain(specs.JOB_MASTER, src, skip, batch_size), specs.JOB_MASTER.id_column)]
+    for spec in (specs.AIR_EXPORT_AWB, specs.SEA_EXPORT_BL, specs.CUSTOMS_PRIVILEGE, specs.CREDIT_INVOICE):
+        parts.append((spec, drains.header_drain(spec, src, batch_size), spec.cursor))
+    frames = [
+        drained.agg(
+            F.max("run").cast("bigint").alias("runs"),
+            F.count(F.lit(1)).cast("bigint").alias("loaded_rows"),
+            F.max(mark).cast("bigint").alias("last_mark"),
+        ).select(F.lit(spec.target).alias("target"), "runs", "loaded_rows", "last_mark")
+        for spec, drained, mark in parts
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
 def job_master_offset_drift(spark, source_dir, skip=17, batch_size=10) -> DataFrame:
     """Jobs the offset cursor reloads or never loads, compared with the key cursor."""
     return drains.offset_drift(specs.JOB_MASTER, sources(spark, source_dir), skip, batch_size)
