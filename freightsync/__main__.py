@@ -14,7 +14,8 @@ import argparse
 from pyspark.sql import SparkSession
 
 from freightsync import jobs
-from freightsync.plans.replicate import replicate
+from freightsync.plans.replicate import CORE_LOADS, replicate
+from freightsync.plans.specs import ALL_LOADS
 from freightsync.sources.stores import ParquetSources, ReplicaStore
 
 
@@ -27,6 +28,11 @@ def main(argv: list[str] | None = None) -> None:
     rep.add_argument("--batch-size", type=int, default=None, help="rows per header batch; default: each load's own")
     rep.add_argument("--backlog", action="store_true", help="no batch limit: load every new row")
     rep.add_argument("--pass-id", default=None, help="rerunning the same id resumes a stopped pass")
+    rep.add_argument(
+        "--loads",
+        default=",".join(spec.name for spec in CORE_LOADS),
+        help="comma-separated load groups to run, in order (default: %(default)s)",
+    )
     job = sub.add_parser("job", help="write the result of one job")
     job.add_argument("name")
     job.add_argument("--sources", required=True)
@@ -40,8 +46,18 @@ def main(argv: list[str] | None = None) -> None:
             kwargs["batch_size"] = None
         elif args.batch_size is not None:
             kwargs["batch_size"] = args.batch_size
+        by_name = {spec.name: spec for spec in ALL_LOADS}
+        names = [n.strip() for n in args.loads.split(",") if n.strip()]
+        unknown = [n for n in names if n not in by_name]
+        if unknown:
+            parser.error(f"unknown load groups: {', '.join(unknown)}; known: {', '.join(by_name)}")
         audit = replicate(
-            spark, ParquetSources(spark, args.sources), ReplicaStore(spark, args.replica), pass_id=args.pass_id, **kwargs
+            spark,
+            ParquetSources(spark, args.sources),
+            ReplicaStore(spark, args.replica),
+            [by_name[n] for n in names],
+            pass_id=args.pass_id,
+            **kwargs,
         )
         audit.show(truncate=False)
     else:
