@@ -72,3 +72,16 @@ def test_invoice_stream_of_one_file_equals_the_backlog(spark, data_dir):
     streamed = [tuple(canon(v) for v in r) for r in jobs.credit_invoice_stream(spark, folder).collect()]
     backlog = [tuple(canon(v) for v in r) for r in jobs.credit_invoice_backlog(spark, folder).collect()]
     assert Counter(streamed) == Counter(backlog)
+
+
+@pytest.mark.parametrize(
+    "name", ["credit_invoice_backlog", "air_export_awb_backlog", "sea_export_cargo_backlog", "job_costing_backlog"]
+)
+def test_backlog_plans_stay_distributed(spark, data_dir, name):
+    df = getattr(jobs, name)(spark, f"{data_dir}/sf0.01")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "SinglePartition" not in plan
+    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    if name in ("credit_invoice_backlog", "air_export_awb_backlog"):
+        # Dedup groups are trimmed in each task before the shuffle.
+        assert "WindowGroupLimit" in plan
