@@ -63,7 +63,7 @@ def measure(block: Block, rules: QualityRules) -> dict[str, np.ndarray]:
     breaks = np.flatnonzero(block.data == NEW_LINE)
     line_starts = np.unique(np.concatenate([block.offsets[:-1], breaks + 1]))
     line_starts = line_starts[line_starts < len(block.data)]
-    line_ends = np.append(line_starts[1:], len(block.data))
+    line_ends = np.append(line_starts, len(block.data))[1:]
     line_ends -= (line_ends > line_starts) & (block.data[line_ends - 1] == NEW_LINE)
     worded = np.searchsorted(starts, line_starts) < np.searchsorted(starts, line_ends)
     line_starts, line_ends = line_starts[worded], line_ends[worded]

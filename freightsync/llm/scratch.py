@@ -19,8 +19,8 @@ _results: list[tuple[SparkSession, str]] = []
 
 
 def _delete(spark: SparkSession, path: str) -> None:
-    if (jvm := spark.sparkContext._jvm) is not None:
-        folder = jvm.org.apache.hadoop.fs.Path(path)
+    if spark.sparkContext._jsc is not None:  # else the session has ended
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
         folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
 
 
