@@ -61,13 +61,18 @@ def null_to_zero_date(c: Column) -> Column:
 MEASURE_LIMIT = 10**11
 
 
+def rounded_measure(c: Column) -> Column:
+    """NULL becomes 0, then the value is rounded half away from zero to 2 places."""
+    return F.round(F.coalesce(c, F.lit(0)), 2)
+
+
 def to_measure(c: Column) -> Column:
-    """NULL becomes 0, then the value is rounded half away from zero to 2 places.
+    """The rounded measure in the target's type.
 
     A magnitude of 10^11 or more does not fit numeric(13,2) and fails the job
     instead of being truncated or nulled, whatever the session's ANSI setting.
     """
-    rounded = F.round(F.coalesce(c, F.lit(0)), 2)
+    rounded = rounded_measure(c)
     return F.when(
         F.abs(rounded) >= F.lit(MEASURE_LIMIT),
         F.raise_error(F.lit("measure does not fit numeric(13,2)")),

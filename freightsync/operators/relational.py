@@ -95,26 +95,6 @@ def first_rows_per_key(
     return ranked.where(F.col(rank_name) <= n)
 
 
-def enrich_left(
-    header: DataFrame,
-    header_key: str,
-    side: DataFrame,
-    side_key: str,
-    side_columns: Sequence[str],
-    prefix: str = "_e_",
-) -> DataFrame:
-    """Single-key left equi-join; trailing spaces are ignored, NULL matches nothing.
-
-    Unmatched headers stay once with NULL side columns; several matches give
-    several rows.  Side columns are renamed with `prefix` to avoid clashes.
-    """
-    s = side.select(
-        trimmed_key(F.col(side_key)).alias("_join_key"),
-        *[F.col(c).alias(prefix + c) for c in side_columns],
-    )
-    return header.join(s, trimmed_key(header[header_key]) == s["_join_key"], "left").drop("_join_key")
-
-
 def semi_join_keys(
     detail: DataFrame,
     detail_key: str,
@@ -144,10 +124,3 @@ def exclude_keys(df: DataFrame, key: str, keys: DataFrame, keys_column: str) ->
     """Rows whose key (compared exactly) is not among `keys`; NULL keys in `keys` are ignored."""
     right = keys.select(F.col(keys_column).alias("_anti_key")).where(F.col("_anti_key").isNotNull())
     return df.join(right, df[key] == right["_anti_key"], "left_anti")
-
-
-def first_n(df: DataFrame, order: Sequence[Column], n: int | None) -> DataFrame:
-    """The first n rows in a total order (all rows, unordered, when n is None)."""
-    if n is None:
-        return df
-    return df.orderBy(*order).limit(int(n))

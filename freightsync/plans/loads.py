@@ -24,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from freightsync.functions.clean import apply_rule, trimmed_key
+from freightsync.functions.clean import apply_rule, rounded_measure, trimmed_key
 from freightsync.operators.relational import (
     ascending,
     descending,
@@ -36,7 +36,6 @@ from freightsync.operators.relational import (
     first_rows_per_key,
     keep_last_chain,
     semi_join_keys,
-    BROADCAST_ROW_BOUND,
 )
 from freightsync.operators.sequence import prefix_bound, with_position
 from freightsync.plans.specs import Col, DetailSpec, HeaderSpec, JobMasterSpec
@@ -74,11 +73,15 @@ def clean_columns(columns: Sequence[Col], enriched_prefix: str = ENRICHED) -> li
 
 
 def cleaned_enrichment(sources: Sources, table: str, key: str, columns: Sequence[Col]) -> DataFrame:
-    """Enrichment rows with their join key (trailing spaces removed) and cleaned columns."""
+    """Enrichment rows with their join key (trailing spaces removed) and cleaned columns.
+
+    Measures are only rounded here.  Whether they fit the target is checked after
+    the join, so rows that no header takes cannot fail a load.
+    """
     e = sources.table(table)
+    clean = lambda c: rounded_measure(F.col(c.name)) if c.rule == "num" else apply_rule(F.col(c.name), c.rule)
     return e.select(
-        trimmed_key(F.col(key)).alias("_join_key"),
-        *[apply_rule(F.col(c.name), c.rule).alias(ENRICHED + c.name) for c in columns],
+        trimmed_key(F.col(key)).alias("_join_key"), *[clean(c).alias(ENRICHED + c.name) for c in columns]
     )
 
 
@@ -105,24 +108,19 @@ def enriched_headers(
     headers: DataFrame,
     header_key: str,
     per_header: int | None,
-    keep_last_only: bool = False,
 ) -> DataFrame:
     """Left-join the enrichment onto `headers`, keeping only what a load can use.
 
     per_header: at most this many enrichment rows per key in tie order (the
-    first N joined rows never hold more of one header); keep_last_only: only
-    the last row per key, enough when the first dedup key is a header column.
+    first N joined rows never hold more of one header).
     """
     enr = spec.enrichment
     ecols = spec.enriched_columns
     e = cleaned_enrichment(sources, enr.table, enr.key, ecols)
     ties = [ENRICHED + n for n in tie_names(spec.columns)]
-    if per_header is not None and per_header <= BROADCAST_ROW_BOUND:
+    if per_header is not None:
         keys = headers.select(trimmed_key(F.col(header_key)).alias("_k")).where(F.col("_k").isNotNull())
-        e = e.join(F.broadcast(keys), e["_join_key"] == keys["_k"], "left_semi")
-    if keep_last_only:
-        e = first_rows_per_key(e, F.col("_join_key"), descending(ties), 1).drop("_rank")
-    elif per_header is not None:
+        e = e.join(keys, e["_join_key"] == keys["_k"], "left_semi")
         e = first_rows_per_key(e, F.col("_join_key"), ascending(ties), per_header).drop("_rank")
     return _join_enrichment(headers, header_key, e)
 
@@ -147,18 +145,12 @@ def header_batch(
         # come from the first n headers.
         h = h.orderBy(F.col(spec.cursor).asc()).limit(int(n))
     if spec.enrichment is not None:
-        h = enriched_headers(
-            spec,
-            sources,
-            h,
-            spec.enrichment.key,
-            per_header=n,
-            keep_last_only=(n is None and bool(spec.dedup)),
-        )
-    out = h.select(*clean_columns(spec.columns))
+        h = enriched_headers(spec, sources, h, spec.enrichment.key, per_header=n)
     ties = tie_names(spec.columns)
     if n is not None:
-        out = out.orderBy(*ascending(ties, spec.cursor)).limit(int(n))
+        # Before cleaning, which fails on measures that do not fit: only rows of the batch may.
+        h = h.orderBy(*ascending([ENRICHED + t for t in ties], spec.cursor)).limit(int(n))
+    out = h.select(*clean_columns(spec.columns))
     if spec.dedup:
         out = keep_last_chain(out, spec.dedup, descending(ties, spec.cursor))
     return out
@@ -247,10 +239,10 @@ def job_master_batch(
         jobs = jobs.orderBy(F.col(key).asc()).limit(int(n))
     if spec.enrichment is not None:
         jobs = enriched_headers(spec, sources, jobs, spec.enrichment.key, per_header=n)
+    if n is not None:
+        jobs = jobs.orderBy(*ascending([ENRICHED + t for t in tie_names(spec.columns)], key)).limit(int(n))
     out = jobs.select(*clean_columns(spec.columns))
     order = ascending(tie_names(spec.columns), key)
-    if n is not None:
-        out = out.orderBy(*order).limit(int(n))
     return _number_from(out, order, base, spec.id_column, bounded=n is not None)
 
 

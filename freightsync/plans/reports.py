@@ -114,15 +114,15 @@ def orphan_detail_lines(sources: Sources) -> DataFrame:
             .distinct()
             .withColumn("_found", F.lit(True))
         )
-        joined = lines.select(F.col(key).alias("_key")).join(parents, norm(F.col("_key")) == parents["_pk"], "left")
+        # Counted per parent first, so that a parent with very many lines joins as one row.
+        counts = lines.groupBy(norm(F.col(key)).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+        joined = counts.join(parents, F.col("_key") == parents["_pk"], "left")
         orphan = F.col("_found").isNull() | _blank_key(F.col("_key"), text)
         frames.append(
             joined.agg(
-                F.count(F.lit(1)).alias("lines"),
-                F.count(F.when(orphan, F.lit(1))).alias("orphan_lines"),
-                F.countDistinct(F.when(orphan & ~_blank_key(F.col("_key"), text), norm(F.col("_key")))).alias(
-                    "orphan_keys"
-                ),
+                F.coalesce(F.sum("_n"), F.lit(0)).alias("lines"),
+                F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).alias("orphan_lines"),
+                F.count_if(orphan & ~_blank_key(F.col("_key"), text)).alias("orphan_keys"),
             ).select(
                 F.lit(detail).alias("detail_table"),
                 F.col("lines").cast("bigint"),
@@ -152,12 +152,13 @@ def dropped_detail_lines(sources: Sources) -> DataFrame:
         if text:
             lines = lines.where(F.rtrim(F.col("_key")) != F.lit(""))
         lines = lines.where(F.col("_key").isNotNull())
-        lines = lines.join(read_keys, norm(F.col("_key")) == read_keys["_rk"], "left_semi")
-        lines = lines.join(loaded_keys, norm(F.col("_key")) == loaded_keys["_lk"], "left_anti")
+        lines = lines.groupBy(norm(F.col("_key")).alias("_key")).agg(F.count(F.lit(1)).alias("_n"))
+        lines = lines.join(read_keys, F.col("_key") == read_keys["_rk"], "left_semi")
+        lines = lines.join(loaded_keys, F.col("_key") == loaded_keys["_lk"], "left_anti")
         frames.append(
             lines.agg(
-                F.count(F.lit(1)).alias("lines"),
-                F.countDistinct(norm(F.col("_key"))).alias("parent_keys"),
+                F.coalesce(F.sum("_n"), F.lit(0)).alias("lines"),
+                F.count(F.lit(1)).alias("parent_keys"),
             ).select(
                 F.lit(d.target).alias("target"),
                 F.col("lines").cast("bigint"),

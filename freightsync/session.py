@@ -9,15 +9,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     It comes from the session: `spark.checkpoint.dir`, or a folder already set
-    on the SparkContext.  Where neither is set, a `_checkpoints` folder in the
-    session's warehouse folder is used, which is shared storage on a cluster;
-    the library never picks a machine-local temporary folder.
+    on the SparkContext.  Where neither is set, a local session uses a
+    `_checkpoints` folder in its warehouse folder; on a cluster that folder may
+    be local to one machine, so a setting is asked for.
     """
     found = spark.sparkContext.getCheckpointDir()
     if found:
         return found
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all machines share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         configured = f"{warehouse}/_checkpoints"
     spark.sparkContext.setCheckpointDir(configured)

@@ -10,6 +10,8 @@ micro-batch a no-op.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -57,7 +59,7 @@ def detail_lines_stream(stream: DataFrame, detail: DetailSpec, header_keys: Data
     else:
         keys = header_keys.select(F.col(key_column).alias("_hk"))
         lkey = stream[detail.key]
-    keys = keys.where(F.col("_hk").isNotNull()).distinct()
+    keys = keys.where(F.col("_hk").isNotNull())
     return stream.join(keys, lkey == keys["_hk"], "left_semi").select(*clean_columns(detail.columns))
 
 
@@ -86,13 +88,15 @@ def append_with_batch_dedup(
     """Append each micro-batch of `spec`'s source after the load's per-batch dedup.
 
     Each micro-batch is cleaned, reduced to the last row per dedup key (key
-    after key) and published as one store batch named after the epoch; a
-    replayed epoch whose commit record exists is skipped.
+    after key) and published as one store batch named after the target, the checkpoint
+    folder and the epoch, so streams never take each other's batches for their
+    own; a replayed epoch whose commit record exists is skipped.
     """
     ties: list[str] = []
+    stream_id = hashlib.sha256(checkpoint_location.rstrip("/").encode()).hexdigest()[:16]
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        token = f"e{epoch_id}"
+        token = f"{spec.target}-{stream_id}-e{epoch_id}"
         if store.is_committed(token):
             return
         rows = filter_after_mark(batch, spec.cursor, None)
@@ -102,9 +106,11 @@ def append_with_batch_dedup(
         if spec.dedup:
             rows = keep_last_chain(rows, spec.dedup, descending(ties, spec.cursor))
         attempt = store.new_attempt()
+        rows.persist()
         n = rows.count()
         if n > 0:
             store.write_attempt(spec.target, rows, token, attempt)
+        rows.unpersist()
         store.commit([(spec.target, n)], token, attempt)
 
     writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint_location)

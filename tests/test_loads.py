@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pytest
+
 from freightsync.plans import specs
+from freightsync.plans.drains import header_drain
 from freightsync.plans.loads import detail_batch, header_batch, job_master_batch
 from tests.tables import dec, ts
 
@@ -128,3 +131,25 @@ def test_job_master_cleaning_and_fan_out(tables):
         ("J3", Decimal("0.00"), 3),
     ]
     assert got[0]["JobType"] == "" and got[0]["JobDate"] == ts("1900-01-01 00:00:00")
+
+
+def test_measures_of_rows_outside_the_batch_never_fail_a_load(tables):
+    huge = dec("9999999999999.00000")
+    src = tables.sources(
+        aeaw1=[{"TrxNo": 1, "JobNo": "J1", "AwbNo": "A"}],
+        aecs1=[{"AwbNo": "A", "KNetAmt": dec("1.00500")}, {"AwbNo": "unknown", "KNetAmt": huge}],
+        jmjm1=[{"JobNo": "A1", "StatusCode": "USE"}, {"JobNo": "A2", "StatusCode": "DEL"}],
+        jpnl1=[{"JobNo": "A1", "TotalCBM": dec("2.00000")}, {"JobNo": "A2", "TotalCBM": huge}],
+    )
+    for n in (10, 100_001, None):
+        assert trx(header_batch(specs.AIR_EXPORT_AWB, src, None, n)) == [1]
+        assert job_master_batch(specs.JOB_MASTER, src, skip=0, batch_size=n).count() == 1
+    assert trx(header_drain(specs.AIR_EXPORT_AWB, src, 10)) == [1]
+
+
+def test_a_measure_of_the_batch_that_does_not_fit_fails_the_load(tables):
+    rows = [{"AwbNo": "A", "KNetAmt": dec("9999999999999.00000")}, {"AwbNo": "A", "KNetAmt": dec("1.00000")}]
+    src = tables.sources(aeaw1=[{"TrxNo": 1, "JobNo": "J1", "AwbNo": "A"}], aecs1=rows)
+    for n in (10, None):
+        with pytest.raises(Exception, match="does not fit"):
+            header_batch(specs.AIR_EXPORT_AWB, src, None, n).collect()

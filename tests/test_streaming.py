@@ -65,3 +65,19 @@ def test_per_micro_batch_dedup_is_idempotent(tables, spark, tmp_path):
     got = sorted(r["TrxNo"] for r in store.read("CreditInvoice_Table").collect())
     # Each micro-batch (one file) keeps its own last row per RefNo.
     assert got == [2, 3]
+
+
+def test_streams_into_one_store_keep_all_their_rows(tables, spark, tmp_path):
+    store = ReplicaStore(spark, str(tmp_path / "replica"))
+
+    def deliver(source, spec, rows, name):
+        landing = tmp_path / name
+        tables.table(source, rows, 1).write.parquet(str(landing))
+        stream = delivery.read_stream(spark, str(landing), delivery.source_schema(source))
+        delivery.append_with_batch_dedup(stream, spec, store, str(tmp_path / f"{name}-checkpoint")).awaitTermination()
+
+    deliver("ivcr1", specs.CREDIT_INVOICE, [{"TrxNo": 1, "RefNo": "A"}], "invoices")
+    deliver("sacb1", specs.CUSTOMS_PRIVILEGE, [{"TrxNo": 5, "BookingNo": "B"}], "customs")
+    deliver("ivcr1", specs.CREDIT_INVOICE, [{"TrxNo": 2, "RefNo": "B"}], "later-invoices")
+    assert sorted(r["TrxNo"] for r in store.read(specs.CREDIT_INVOICE.target).collect()) == [1, 2]
+    assert store.read(specs.CUSTOMS_PRIVILEGE.target).count() == 1
