@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from freightsync.llm.html_blocks import blocks_of, words_of
 from freightsync.llm.recurrent import Weights, new_weights, predict, train
+from freightsync.llm.words import small_batches
 
 PATH_SIZE, WORD_SIZE, HIDDEN = 192, 16, 12
 INPUTS = PATH_SIZE + WORD_SIZE + 3
@@ -153,11 +154,9 @@ def extract_main_text(
     kept = [c for c in pages.columns if c not in (html_col, to)]
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                texts = article_texts(part[html_col].to_pylist(), shared.value)
-                yield pa.RecordBatch.from_arrays([*(part[c] for c in kept), pa.array(texts, pa.string())], [*kept, to])
+        for batch in small_batches(batches):
+            texts = article_texts(batch[html_col].to_pylist(), shared.value)
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(texts, pa.string())], [*kept, to])
 
     fields = "".join(f"`{c}` {pages.schema[c].dataType.simpleString()}, " for c in kept)
     return pages.select(*kept, F.col(html_col).cast("string")).mapInArrow(extract, f"{fields}`{to}` string")

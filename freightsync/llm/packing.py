@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from freightsync.llm.scratch import saved
 from freightsync.llm.tokens import encode, encoder, load_ranks, vocabulary_path
+from freightsync.llm.words import small_batches
 
 
 @dataclass(frozen=True)
@@ -151,7 +152,7 @@ def token_pieces(
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = encoder(vocabulary, lambda: ranks.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             rows, numbers, starts, sizes, pieces = [], [], [], [], []
             for row, ids in enumerate(encode(batch["text"], words)):
                 data, size = ids.astype("<u4").tobytes() + end, len(ids) + 1

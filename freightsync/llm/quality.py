@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightsync.llm.words import Block, blocks, same, windows
+from freightsync.llm.words import Block, blocks, same, small_batches, windows
 
 SYMBOLS = np.zeros(256, bool)
 SYMBOLS[list(b"#*$%&|<>")] = True
@@ -56,7 +56,7 @@ def measure(block: Block, rules: QualityRules) -> dict[str, np.ndarray]:
     hashes = block.hash(starts, ends)
     total = lambda of, weights=None: np.bincount(of, weights, block.rows).astype(np.int64)
     letters = block.in_word & ((block.data & 0xC0) != 0x80)
-    upto = np.concatenate([[0], np.cumsum(letters)])
+    upto = np.append(np.int32(0), np.cumsum(letters, dtype=np.int32))
     chars = upto[ends] - upto[starts]
     out = {"n_words": total(rows), "word_chars": total(rows, chars), "n_symbols": block.per_row(SYMBOLS[block.data])}
 
@@ -132,7 +132,7 @@ def drop_repetitive(docs: DataFrame, rules: QualityRules | None = None, text_col
     at = docs.columns.index(text_col)
 
     def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             if found := _measured(batch.column(at), rules):
                 yield batch.filter(pa.array(found["kept"]))
 

@@ -25,7 +25,7 @@ SOLID = ~SPACES
 SOLID[128:] = False
 SOLID[0xC3:] = True
 SOLID[[0xE1, 0xE2, 0xE3]] = False
-MOST_WORDS = 2_000_000
+MOST_WORDS = 200_000
 
 
 def vocabulary_path() -> str:
@@ -54,13 +54,10 @@ def word_starts(block: Block) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes columns of texts; remembers the ids of up to MOST_WORDS words."""
+    """Encodes columns of texts; remembers the ids of the first MOST_WORDS words."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self._bpe = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._forget()
-
-    def _forget(self) -> None:
         self._hashes = np.zeros(0, np.uint64)
         self._places = np.zeros(0, np.int64)
         self._starts = np.zeros(1, np.int64)
@@ -79,8 +76,7 @@ class Encoder:
 
     def encode(self, block: Block) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the block's texts, and where each text's ids begin and end."""
-        if len(self._hashes) > MOST_WORDS:
-            self._forget()
+        before = self._hashes, self._places, self._starts, self._ids
         starts = word_starts(block)
         ends = np.append(starts[1:], len(block.data))
         unique, first, which = np.unique(block.hash(starts, ends), return_index=True, return_inverse=True)
@@ -93,6 +89,8 @@ class Encoder:
         begin, size = self._starts[place], self._starts[place + 1] - self._starts[place]
         upto = np.concatenate([[0], np.cumsum(size)])
         ids = self._ids[np.repeat(begin - upto[:-1], size) + np.arange(upto[-1])]
+        if len(self._hashes) > MOST_WORDS:
+            self._hashes, self._places, self._starts, self._ids = before
         return ids, upto[np.searchsorted(starts, block.offsets)]
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 SPACES = np.zeros(256, bool)
 SPACES[[32, *range(9, 14)]] = True
 BASE = 0x9E3779B97F4A7C15
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 19
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -82,13 +82,13 @@ class Block:
 
     def per_row(self, flags: np.ndarray) -> np.ndarray:
         """How many bytes of each text carry a flag."""
-        total = np.zeros(len(flags) + 1, np.int64)
+        total = np.zeros(len(flags) + 1, np.int32)
         np.cumsum(flags, out=total[1:])
         return total[self.offsets[1:]] - total[self.offsets[:-1]]
 
 
 def blocks(column: pa.Array, lower: bool = False) -> Iterator[Block]:
-    """Cut a column of texts (null: empty) into blocks of about two megabytes.
+    """Cut a column of texts (null: empty) into blocks of about half a megabyte.
 
     Texts are never cut, so a longer text forms a block of its own.
     """
@@ -103,6 +103,13 @@ def blocks(column: pa.Array, lower: bool = False) -> Iterator[Block]:
         row = stop
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], rows: int = 512) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that what is made of a batch stays small too."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def windows(hashes: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of n consecutive words of one row, and the index of each first word."""
     size = max(0, len(hashes) - n + 1)
