@@ -84,7 +84,7 @@ class Block:
         """How many bytes of each text carry a flag."""
         total = np.zeros(len(flags) + 1, np.int32)
         np.cumsum(flags, out=total[1:])
-        return total[self.offsets[1:]] - total[self.offsets[:-1]]
+        return (total[self.offsets[1:]] - total[self.offsets[:-1]]).astype(np.int64)
 
 
 def blocks(column: pa.Array, lower: bool = False) -> Iterator[Block]:
