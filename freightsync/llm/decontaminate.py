@@ -14,6 +14,9 @@ and further columns of any name are allowed.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,19 +47,34 @@ def template(text: Column) -> Column:
 
 
 def template_windows(table: DataFrame, *keys: str) -> DataFrame:
-    """A row per window of `text`: the keys, its place `at`, its `hash`, and its words where it has placeholders."""
+    """A row per window of `text`: the keys, its place `at`, its `hash`, and all words as templates and as written."""
     trimmed = F.regexp_replace("text", rf"^{SPACE}", "")
     words = table.select(*keys, F.split(template(trimmed), SPACE).alias("_form"), F.split(trimmed, SPACE).alias("_word"))
-    places = words.filter(F.size("_form") >= WORDS).select("*", F.explode(F.sequence(F.lit(0), F.size("_form") - WORDS)).alias("at"))
-    form = [F.get("_form", F.col("at") + k) for k in range(WORDS)]
-    slot = [f.contains("<") & f.rlike("<(number|name|unit)>") for f in form]
-    any_slot, all_slots = slot[0], slot[0]
-    for s in slot[1:]:
-        any_slot, all_slots = any_slot | s, all_slots & s
-    values = F.array(*(F.when(s, F.lower(F.get("_word", F.col("at") + k))) for k, s in enumerate(slot)))
-    return places.filter(~all_slots & (form[-1] != "")).select(
-        *keys, "at", F.xxhash64(*form).alias("hash"), F.when(any_slot, values).alias("slots")
-    )
+    # No filter on the number of words: it would be moved below the templates and compute them twice.
+    last = F.size("_form") - WORDS
+    places = words.select("*", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("at"))
+    return places.withColumn("hash", F.xxhash64(*_in_window("_form")))
+
+
+def _in_window(words: str) -> list[Column]:
+    return [F.get(words, F.col("at") + k) for k in range(WORDS)]
+
+
+def _is_slot(form: Column) -> Column:
+    return form.contains("<") & form.rlike("<(number|name|unit)>")
+
+
+def _telling() -> Column:
+    """Whether a window has a word besides placeholders; trailing white space is no word."""
+    form = _in_window("_form")
+    return ~reduce(and_, map(_is_slot, form)) & (form[-1] != "")
+
+
+def _slots() -> Column:
+    """The values in a window's placeholders, null for other words; null for windows without any."""
+    slot = [_is_slot(f) for f in _in_window("_form")]
+    values = (F.when(s, F.lower(word)) for s, word in zip(slot, _in_window("_word"), strict=True))
+    return F.when(reduce(or_, slot), F.array(*values))
 
 
 def contained_items(
@@ -69,15 +87,17 @@ def contained_items(
     """
     source = docs.select(F.col(id_col).alias("doc_id"), text_key(text_col).alias("text_key"), text_of(text_col).alias("text"))
     questions = items.select(F.col(item_col).alias("item_id"), text_of("text").alias("text"))
-    wanted = template_windows(questions.distinct(), "item_id").withColumnsRenamed({"at": "item_at", "slots": "item_slots"})
+    wanted = template_windows(questions.distinct(), "item_id").filter(_telling())
+    wanted = wanted.select("item_id", F.col("at").alias("item_at"), "hash", _slots().alias("item_slots"))
     wanted = saved(wanted.join(wanted.groupBy("item_id").agg(F.count("*").alias("n_windows")), "item_id"))
+    windows = template_windows(source, "doc_id", "text_key")
     if wanted.count() <= MOST_BROADCAST_WINDOWS:
-        wanted = F.broadcast(wanted)
+        matches = windows.join(F.broadcast(wanted), "hash").withColumn("slots", _slots())
+    else:  # whole texts must not travel with each of their windows
+        matches = windows.filter(_telling()).select("doc_id", "text_key", "hash", _slots().alias("slots")).join(wanted, "hash")
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda p: p["item_slots"].isNotNull())
     found = (
-        template_windows(source, "doc_id", "text_key")
-        .join(wanted, "hash")
-        .groupBy("doc_id", "text_key", "item_id", "n_windows")
+        matches.groupBy("doc_id", "text_key", "item_id", "n_windows")
         .agg(
             F.size(F.collect_set("item_at")).alias("n_found"),
             F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
