@@ -36,14 +36,14 @@ UNITS = (
     "cents?|dollars?|euros?|pounds?"
 )
 #: A capitalised word within a sentence.
-NAME = r"(?<=[\p{L}\p{N},;] )\p{Lu}[\p{Ll}']+"
+NAME = r"\p{Lu}(?<=[\p{L}\p{N},;] .)[\p{Ll}']+"
 
 
 def template(text: Column) -> Column:
     """The text with numbers, units and names replaced; it keeps its words' places."""
     text = F.regexp_replace(text, NAME, "<name>")
     text = F.regexp_replace(text, NUMBER, "<number>")
-    return F.lower(F.regexp_replace(text, rf"(?i)(<number> ?)(?:{UNITS})(?![\p{{L}}\p{{N}}])", "$1<unit>"))
+    return F.lower(F.regexp_replace(text, rf"(<number> ?)(?i:{UNITS})(?![\p{{L}}\p{{N}}])", "$1<unit>"))
 
 
 def template_windows(table: DataFrame, *keys: str) -> DataFrame:
