@@ -1,8 +1,9 @@
 """Ready-to-run jobs over a folder of source tables stored as `<name>.parquet`.
 
 Every job takes the Spark session and the source folder first and returns a
-lazy DataFrame; the keyword parameters are the load parameters (mark, batch
-size, skip).  These are the entry points a data team schedules or inspects.
+DataFrame; the keyword parameters are the load parameters (mark, batch size,
+skip).  Batches, backlogs and drains append what they return to a replica, with
+the other tables of their load group.  These are the entry points a data team schedules or inspects.
 """
 
 from __future__ import annotations
@@ -12,12 +13,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightsync.operators.relational import filter_not_deleted
+from freightsync.operators.relational import filter_after_mark, filter_not_deleted
 from freightsync.operators.sequence import prefix_bound
 from freightsync.plans import drains, loads, reports, specs
-from freightsync.plans.replicate import publish_drain
+from freightsync.plans.replicate import GroupLoad, mark_column, publish_drain
 from freightsync.session import checkpoint_dir, materialize
-from freightsync.sources.stores import ParquetSources, ReplicaStore
+from freightsync.sources.stores import FrameSources, ParquetSources, ReplicaStore
 from freightsync.streaming import delivery
 
 
@@ -28,117 +29,119 @@ def sources(spark: SparkSession, source_dir: str) -> ParquetSources:
 # --- single batches -----------------------------------------------------------
 
 
-def job_master_batch(spark, source_dir, mark=None, skip=17, batch_size=10) -> DataFrame:
+def _appended(spark, source_dir, spec, mark, batch_size, replica_dir, lines=False, **options) -> DataFrame:
+    """Append the group's next batch to a replica, lines before headers; return the headers or the lines.
+
+    The replica is a fresh one unless `replica_dir` is given; then the batch
+    starts after the replica's own mark unless `mark` is given too.
+    """
+    store = ReplicaStore(spark, replica_dir or _scratch(spark, spec.target))
+    group = GroupLoad(spec, sources(spark, source_dir), store, batch_size, mark=mark, options=options).run()
+    return group.lines if lines else group.header
+
+
+def job_master_batch(spark, source_dir, mark=None, skip=17, batch_size=10, replica_dir=None) -> DataFrame:
     """Next job master batch: jobs after the row offset, live only, with profit totals and ids."""
-    return loads.job_master_batch(specs.JOB_MASTER, sources(spark, source_dir), mark, skip, batch_size)
+    return _appended(spark, source_dir, specs.JOB_MASTER, mark, batch_size, replica_dir, skip=skip)
 
 
-def job_costing_batch(spark, source_dir, mark=None, skip=17, batch_size=10) -> DataFrame:
+def job_costing_batch(spark, source_dir, mark=None, skip=17, batch_size=10, replica_dir=None) -> DataFrame:
     """Costing lines of the jobs in the next job master batch."""
-    src = sources(spark, source_dir)
-    headers = loads.job_master_batch(specs.JOB_MASTER, src, mark, skip, batch_size)
-    return loads.detail_batch(specs.JOB_COSTING, headers, src, bound=batch_size)
+    return _appended(spark, source_dir, specs.JOB_MASTER, mark, batch_size, replica_dir, lines=True, skip=skip)
 
 
-def job_master_key_cursor(spark, source_dir, loaded=None, mark=None, skip=17, batch_size=10) -> DataFrame:
-    """Next job master batch chosen by the jobs already in the target (`loaded`, a DataFrame of JobNo)."""
-    src = sources(spark, source_dir)
+def job_master_key_cursor(spark, source_dir, loaded=None, mark=None, skip=17, batch_size=10, replica_dir=None) -> DataFrame:
+    """Next job master batch chosen by the jobs already in the target (`loaded`, by default the replica's)."""
+    if loaded is None and replica_dir:
+        loaded = ReplicaStore(spark, replica_dir).read(specs.JOB_MASTER.target)
     if loaded is None:
         loaded = spark.createDataFrame([], "JobNo string")
-    return loads.job_master_batch(specs.JOB_MASTER, src, mark, skip, batch_size, loaded=loaded, loaded_column="JobNo")
-
-
-def _header_batch(spec, spark, source_dir, mark, batch_size) -> DataFrame:
-    return loads.header_batch(spec, sources(spark, source_dir), mark, batch_size)
-
-
-def _detail_batch(spec, spark, source_dir, mark, batch_size) -> DataFrame:
-    src = sources(spark, source_dir)
-    headers = loads.header_batch(spec, src, mark, batch_size)
-    return loads.detail_batch(spec.detail, headers, src, bound=batch_size)
+    return _appended(
+        spark, source_dir, specs.JOB_MASTER, mark, batch_size, replica_dir, skip=skip, loaded=loaded, loaded_column="JobNo"
+    )
 
 
-def air_export_awb_batch(spark, source_dir, mark=None, batch_size=10) -> DataFrame:
+def air_export_awb_batch(spark, source_dir, mark=None, batch_size=10, replica_dir=None) -> DataFrame:
     """Next air export waybill batch with flight details; last row per job, then per waybill."""
-    return _header_batch(specs.AIR_EXPORT_AWB, spark, source_dir, mark, batch_size)
+    return _appended(spark, source_dir, specs.AIR_EXPORT_AWB, mark, batch_size, replica_dir)
 
 
-def air_export_dimension_batch(spark, source_dir, mark=None, batch_size=10) -> DataFrame:
+def air_export_dimension_batch(spark, source_dir, mark=None, batch_size=10, replica_dir=None) -> DataFrame:
     """Dimension lines of the waybills in the next air export batch."""
-    return _detail_batch(specs.AIR_EXPORT_AWB, spark, source_dir, mark, batch_size)
+    return _appended(spark, source_dir, specs.AIR_EXPORT_AWB, mark, batch_size, replica_dir, lines=True)
 
 
-def sea_export_bl_batch(spark, source_dir, mark=None, batch_size=10) -> DataFrame:
+def sea_export_bl_batch(spark, source_dir, mark=None, batch_size=10, replica_dir=None) -> DataFrame:
     """Next sea export B/L batch with booking details; last row per job, then per cleaned B/L."""
-    return _header_batch(specs.SEA_EXPORT_BL, spark, source_dir, mark, batch_size)
+    return _appended(spark, source_dir, specs.SEA_EXPORT_BL, mark, batch_size, replica_dir)
 
 
-def sea_export_cargo_batch(spark, source_dir, mark=None, batch_size=10) -> DataFrame:
+def sea_export_cargo_batch(spark, source_dir, mark=None, batch_size=10, replica_dir=None) -> DataFrame:
     """Container lines of the bills of lading in the next sea export batch."""
-    return _detail_batch(specs.SEA_EXPORT_BL, spark, source_dir, mark, batch_size)
+    return _appended(spark, source_dir, specs.SEA_EXPORT_BL, mark, batch_size, replica_dir, lines=True)
 
 
-def customs_privilege_batch(spark, source_dir, mark=None, batch_size=10) -> DataFrame:
+def customs_privilege_batch(spark, source_dir, mark=None, batch_size=10, replica_dir=None) -> DataFrame:
     """Next customs privilege batch; the last approval per booking in the batch."""
-    return _header_batch(specs.CUSTOMS_PRIVILEGE, spark, source_dir, mark, batch_size)
+    return _appended(spark, source_dir, specs.CUSTOMS_PRIVILEGE, mark, batch_size, replica_dir)
 
 
-def credit_invoice_batch(spark, source_dir, mark=None, batch_size=10) -> DataFrame:
+def credit_invoice_batch(spark, source_dir, mark=None, batch_size=10, replica_dir=None) -> DataFrame:
     """Next customer invoice batch; the last row per document reference in the batch."""
-    return _header_batch(specs.CREDIT_INVOICE, spark, source_dir, mark, batch_size)
+    return _appended(spark, source_dir, specs.CREDIT_INVOICE, mark, batch_size, replica_dir)
 
 
-def credit_invoice_detail_batch(spark, source_dir, mark=None, batch_size=10) -> DataFrame:
+def credit_invoice_detail_batch(spark, source_dir, mark=None, batch_size=10, replica_dir=None) -> DataFrame:
     """Invoice lines of the next customer invoice batch, ordered by TrxNo."""
-    return _detail_batch(specs.CREDIT_INVOICE, spark, source_dir, mark, batch_size)
+    return _appended(spark, source_dir, specs.CREDIT_INVOICE, mark, batch_size, replica_dir, lines=True)
 
 
 # --- whole backlogs -----------------------------------------------------------
 
 
-def job_master_backlog(spark, source_dir, skip=17) -> DataFrame:
+def job_master_backlog(spark, source_dir, skip=17, replica_dir=None) -> DataFrame:
     """All remaining jobs as one job master batch, ids from 1."""
-    return job_master_batch(spark, source_dir, None, skip, None)
+    return job_master_batch(spark, source_dir, None, skip, None, replica_dir)
 
 
-def job_costing_backlog(spark, source_dir, skip=17) -> DataFrame:
+def job_costing_backlog(spark, source_dir, skip=17, replica_dir=None) -> DataFrame:
     """Costing lines of every job in the job master backlog."""
-    return job_costing_batch(spark, source_dir, None, skip, None)
+    return job_costing_batch(spark, source_dir, None, skip, None, replica_dir)
 
 
-def air_export_awb_backlog(spark, source_dir, mark=None) -> DataFrame:
+def air_export_awb_backlog(spark, source_dir, mark=None, replica_dir=None) -> DataFrame:
     """The whole air export backlog as one batch."""
-    return air_export_awb_batch(spark, source_dir, mark, None)
+    return air_export_awb_batch(spark, source_dir, mark, None, replica_dir)
 
 
-def air_export_dimension_backlog(spark, source_dir, mark=None) -> DataFrame:
+def air_export_dimension_backlog(spark, source_dir, mark=None, replica_dir=None) -> DataFrame:
     """Dimension lines of every waybill surviving the air export backlog."""
-    return air_export_dimension_batch(spark, source_dir, mark, None)
+    return air_export_dimension_batch(spark, source_dir, mark, None, replica_dir)
 
 
-def sea_export_bl_backlog(spark, source_dir, mark=None) -> DataFrame:
+def sea_export_bl_backlog(spark, source_dir, mark=None, replica_dir=None) -> DataFrame:
     """The whole sea export B/L backlog as one batch."""
-    return sea_export_bl_batch(spark, source_dir, mark, None)
+    return sea_export_bl_batch(spark, source_dir, mark, None, replica_dir)
 
 
-def sea_export_cargo_backlog(spark, source_dir, mark=None) -> DataFrame:
+def sea_export_cargo_backlog(spark, source_dir, mark=None, replica_dir=None) -> DataFrame:
     """Container lines of every B/L surviving the sea export backlog."""
-    return sea_export_cargo_batch(spark, source_dir, mark, None)
+    return sea_export_cargo_batch(spark, source_dir, mark, None, replica_dir)
 
 
-def customs_privilege_backlog(spark, source_dir, mark=None) -> DataFrame:
+def customs_privilege_backlog(spark, source_dir, mark=None, replica_dir=None) -> DataFrame:
     """The whole customs privilege backlog: the latest approval per booking."""
-    return customs_privilege_batch(spark, source_dir, mark, None)
+    return customs_privilege_batch(spark, source_dir, mark, None, replica_dir)
 
 
-def credit_invoice_backlog(spark, source_dir, mark=None) -> DataFrame:
+def credit_invoice_backlog(spark, source_dir, mark=None, replica_dir=None) -> DataFrame:
     """The whole customer invoice backlog: the latest amendment per reference."""
-    return credit_invoice_batch(spark, source_dir, mark, None)
+    return credit_invoice_batch(spark, source_dir, mark, None, replica_dir)
 
 
-def credit_invoice_detail_backlog(spark, source_dir, mark=None) -> DataFrame:
+def credit_invoice_detail_backlog(spark, source_dir, mark=None, replica_dir=None) -> DataFrame:
     """Invoice lines of every invoice surviving the backlog, ordered by TrxNo."""
-    return credit_invoice_detail_batch(spark, source_dir, mark, None)
+    return credit_invoice_detail_batch(spark, source_dir, mark, None, replica_dir)
 
 
 # --- current state ------------------------------------------------------------
@@ -157,76 +160,73 @@ def customs_privilege_current(spark, source_dir) -> DataFrame:
 # --- drains: the replica after repeating a load until it loads nothing --------
 
 
-def _published(spark, spec, src, drained, with_lines, replica_dir, name) -> DataFrame:
-    """Append every run to a replica (fresh by default); return the appended rows with `run`.
+def _drained(spark, source_dir, spec, batch_size, replica_dir, lines=False, skip=0) -> DataFrame:
+    """Append every remaining run of a group to a replica; return the appended headers or lines with `run`.
 
-    The drained headers are checkpointed once; their lines, when wanted, are
-    derived from that copy, so headers and lines describe the same runs.
+    The replica is a fresh one unless `replica_dir` is given.  Runs go on from
+    its mark and are numbered from 1 in each call.  Headers are checkpointed
+    once and their lines derived from that copy, so both describe the same runs.
     """
-    store = ReplicaStore(spark, replica_dir or _scratch(spark, name))
+    src = sources(spark, source_dir)
+    store = ReplicaStore(spark, replica_dir or _scratch(spark, spec.target))
+    mark = store.mark(spec.target, mark_column(spec))
+    if isinstance(spec, specs.JobMasterSpec):
+        # The highest id counts as rows already read, just as it does for a single batch.
+        loaded = int(mark or 0)
+        drained = drains.job_master_drain(spec, src, loaded + skip, batch_size)
+        drained = drained.withColumn(spec.id_column, F.col(spec.id_column) + F.lit(loaded).cast("bigint"))
+    else:
+        later = filter_after_mark(src.table(spec.source), spec.cursor, mark)
+        drained = drains.header_drain(spec, FrameSources({spec.source: later}, src), batch_size)
     drained = materialize(drained)
-    lines = materialize(drains.detail_drain(spec, drained, src)) if with_lines else None
-    publish_drain(store, spec, drained, lines)
-    return drained if lines is None else lines
+    details = materialize(drains.detail_drain(spec, drained, src)) if spec.detail is not None else None
+    publish_drain(store, spec, drained, details)
+    return details if lines else drained
 
 
 def job_master_drain(spark, source_dir, skip=17, batch_size=10, replica_dir=None) -> DataFrame:
-    """Every run of the offset-cursor job master load from an empty target, appended to a replica, with `run`."""
-    src = sources(spark, source_dir)
-    drained = drains.job_master_drain(specs.JOB_MASTER, src, skip, batch_size)
-    return _published(spark, specs.JOB_MASTER, src, drained, False, replica_dir, "job-master-drain")
+    """Every run of the offset-cursor job master load appended to a replica after its mark, with `run`."""
+    return _drained(spark, source_dir, specs.JOB_MASTER, batch_size, replica_dir, skip=skip)
 
 
 def job_costing_drain(spark, source_dir, skip=17, batch_size=10, replica_dir=None) -> DataFrame:
     """Costing lines each job master run brings, appended with their headers, with `run`."""
-    src = sources(spark, source_dir)
-    drained = drains.job_master_drain(specs.JOB_MASTER, src, skip, batch_size)
-    return _published(spark, specs.JOB_MASTER, src, drained, True, replica_dir, "job-costing-drain")
-
-
-def _header_drain(spec, spark, source_dir, batch_size, replica_dir, name, with_lines=False) -> DataFrame:
-    src = sources(spark, source_dir)
-    drained = drains.header_drain(spec, src, batch_size)
-    return _published(spark, spec, src, drained, with_lines, replica_dir, name)
+    return _drained(spark, source_dir, specs.JOB_MASTER, batch_size, replica_dir, lines=True, skip=skip)
 
 
 def air_export_drain(spark, source_dir, batch_size=10, replica_dir=None) -> DataFrame:
-    """Every run of the air export waybill load from an empty target, appended to a replica, with `run`."""
-    return _header_drain(specs.AIR_EXPORT_AWB, spark, source_dir, batch_size, replica_dir, "air-export-drain")
+    """Every run of the air export waybill load appended to a replica after its mark, with `run`."""
+    return _drained(spark, source_dir, specs.AIR_EXPORT_AWB, batch_size, replica_dir)
 
 
 def air_export_dimension_drain(spark, source_dir, batch_size=10, replica_dir=None) -> DataFrame:
     """Dimension lines each air export run brings, appended with their waybills, with `run`."""
-    return _header_drain(
-        specs.AIR_EXPORT_AWB, spark, source_dir, batch_size, replica_dir, "air-export-dimension-drain", True
-    )
+    return _drained(spark, source_dir, specs.AIR_EXPORT_AWB, batch_size, replica_dir, lines=True)
 
 
 def sea_export_drain(spark, source_dir, batch_size=10, replica_dir=None) -> DataFrame:
-    """Every run of the sea export B/L load from an empty target, appended to a replica, with `run`."""
-    return _header_drain(specs.SEA_EXPORT_BL, spark, source_dir, batch_size, replica_dir, "sea-export-drain")
+    """Every run of the sea export B/L load appended to a replica after its mark, with `run`."""
+    return _drained(spark, source_dir, specs.SEA_EXPORT_BL, batch_size, replica_dir)
 
 
 def sea_export_cargo_drain(spark, source_dir, batch_size=10, replica_dir=None) -> DataFrame:
     """Container lines each sea export run brings, appended with their B/Ls, with `run`."""
-    return _header_drain(specs.SEA_EXPORT_BL, spark, source_dir, batch_size, replica_dir, "sea-export-cargo-drain", True)
+    return _drained(spark, source_dir, specs.SEA_EXPORT_BL, batch_size, replica_dir, lines=True)
 
 
 def customs_privilege_drain(spark, source_dir, batch_size=10, replica_dir=None) -> DataFrame:
-    """Every run of the customs privilege load from an empty target, appended to a replica, with `run`."""
-    return _header_drain(specs.CUSTOMS_PRIVILEGE, spark, source_dir, batch_size, replica_dir, "customs-privilege-drain")
+    """Every run of the customs privilege load appended to a replica after its mark, with `run`."""
+    return _drained(spark, source_dir, specs.CUSTOMS_PRIVILEGE, batch_size, replica_dir)
 
 
 def credit_invoice_drain(spark, source_dir, batch_size=10, replica_dir=None) -> DataFrame:
-    """Every run of the customer invoice load from an empty target, appended to a replica, with `run`."""
-    return _header_drain(specs.CREDIT_INVOICE, spark, source_dir, batch_size, replica_dir, "credit-invoice-drain")
+    """Every run of the customer invoice load appended to a replica after its mark, with `run`."""
+    return _drained(spark, source_dir, specs.CREDIT_INVOICE, batch_size, replica_dir)
 
 
 def credit_invoice_detail_drain(spark, source_dir, batch_size=10, replica_dir=None) -> DataFrame:
     """Invoice lines each customer invoice run brings, appended with their invoices, with `run`."""
-    return _header_drain(
-        specs.CREDIT_INVOICE, spark, source_dir, batch_size, replica_dir, "credit-invoice-detail-drain", True
-    )
+    return _drained(spark, source_dir, specs.CREDIT_INVOICE, batch_size, replica_dir, lines=True)
 
 
 def credit_invoice_repeat_refs(spark, source_dir, batch_size=10) -> DataFrame:

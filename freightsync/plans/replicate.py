@@ -6,8 +6,8 @@ are published), derives the detail lines from that copy, writes the lines,
 then the header, and finally the group's commit record.  Nothing is visible
 before the commit record, so a pass that stops after writing some lines
 leaves the replica unchanged; the next pass recomputes the same batch from the
-same mark.  Groups share no data and run one after another, each as
-distributed Spark jobs.
+same mark.  Groups share no data and run concurrently, each as distributed
+Spark jobs.
 """
 
 from __future__ import annotations
@@ -49,7 +49,8 @@ class GroupLoad:
 
     prepare() computes and checkpoints the header batch and its lines;
     publish_details(), publish_header() and commit() make them part of the
-    replica in that order.
+    replica in that order.  The batch starts after `mark`, by default the
+    target's own; `options` are further arguments of the job master batch.
     """
 
     spec: HeaderSpec | JobMasterSpec
@@ -63,6 +64,7 @@ class GroupLoad:
     attempt: str = field(default_factory=ReplicaStore.new_attempt)
     pass_id: str | None = None
     batch_mark: object = None
+    options: dict[str, object] = field(default_factory=dict)
 
     @property
     def token(self) -> str:
@@ -70,10 +72,11 @@ class GroupLoad:
 
     def prepare(self) -> "GroupLoad":
         spec = self.spec
-        self.mark = self.store.mark(spec.target, mark_column(spec))
+        if self.mark is None:
+            self.mark = self.store.mark(spec.target, mark_column(spec))
         n = batch_size_of(spec, self.batch_size)
         if isinstance(spec, JobMasterSpec):
-            header = job_master_batch(spec, self.sources, self.mark, batch_size=n)
+            header = job_master_batch(spec, self.sources, self.mark, batch_size=n, **self.options)
         else:
             header = header_batch(spec, self.sources, self.mark, n)
         self.header = materialize(header)
