@@ -68,6 +68,19 @@ def test_groups_are_those_of_all_similar_pairs(docs):
     assert Counter(r.doc_id for r in kept.collect()) == Counter(label(ids) for ids in members.values())
 
 
+def test_similar_texts_within_a_large_bucket_are_found(spark):
+    """All texts share a passage, so most pairs lie between unrelated texts in their buckets."""
+    passage = prose(6, 300)
+    rows = []
+    for k in range(40):
+        own = prose(100 + k, 100)
+        rows += [(2 * k, " ".join(passage + own)), (2 * k + 1, " ".join([*passage, *own[:-1], "changed"]))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    rules = near_duplicates.NearDuplicateRules(bands=4, band_size=1)
+    found = {r.doc_id: r.cluster_id for r in near_duplicates.near_duplicate_groups(table, rules).collect()}
+    assert found == {i: i // 2 * 2 for i in found}
+
+
 def test_signatures_agree_with_probability_jaccard():
     rng = np.random.default_rng(3)
     gram = rng.integers(0, 2**63, 300).astype(np.uint64)
