@@ -81,6 +81,16 @@ def test_similar_texts_within_a_large_bucket_are_found(spark):
     assert found == {i: i // 2 * 2 for i in found}
 
 
+def test_repeated_lines_do_not_part_similar_texts(spark):
+    rows = []
+    for k in range(5):
+        words = prose(200 + k, 200)
+        rows += [(2 * k, " ".join(words)), (2 * k + 1, " ".join(words + words[-10:] * 60))]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.cluster_id for r in near_duplicates.near_duplicate_groups(table).collect()}
+    assert found == {i: i // 2 * 2 for i in found}
+
+
 def test_signatures_agree_with_probability_jaccard():
     rng = np.random.default_rng(3)
     gram = rng.integers(0, 2**63, 300).astype(np.uint64)
