@@ -3,8 +3,9 @@
 Numbers, units and names become typed placeholders, so a question with changed
 values keeps its template.  Windows of five template words are matched with
 those of the benchmark by a hash join.  A document contains an item if at least
-0.8 of the item's windows occur in it and the values in the placeholders fit
-together: an item's value always stands for the same value of the document.
+0.8 of the item's windows occur in one place of it and the values in the
+placeholders fit together there: an item's value always stands for the same value
+of the document.
 
 Words are compared without regard to case.  Windows of placeholders alone say
 nothing and are left out; items without any other window, such as those of fewer
@@ -77,27 +78,45 @@ def _slots() -> Column:
     return F.when(reduce(or_, slot), F.array(*values))
 
 
+def _places() -> Column:
+    """The places of the document that a match counts for.
+
+    Matches of a word-for-word copy all have the same shift between document and item.
+    Words put in or left out change it on the way, so shifts are also taken together
+    if they differ by up to four words, or by up to the item's length; ranges overlap by
+    half, so that one of them holds them all.
+    """
+    shift = F.col("at") - F.col("item_at")
+    ranges = [shift]
+    for most in (F.lit(4), F.col("item_length")):
+        ranges += [F.floor(shift / (2 * most)), F.floor((shift + most) / (2 * most))]
+    return F.array(*(F.struct(F.lit(k).alias("kind"), r.cast("long").alias("range")) for k, r in enumerate(ranges)))
+
+
 def contained_items(
     docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id"
 ) -> DataFrame:
     """One row per document and benchmark item in it.
 
     doc_id and text_key name the document; coverage is the share of the item's
-    windows that it has, and `changed` tells whether any value differs.
+    windows that it has in one place, and `changed` tells whether any value differs
+    there.  Of several places, the one with most windows counts, unchanged ones first.
     """
     source = docs.select(F.col(id_col).alias("doc_id"), text_key(text_col).alias("text_key"), text_of(text_col).alias("text"))
     questions = items.select(F.col(item_col).alias("item_id"), text_of("text").alias("text"))
     wanted = template_windows(questions.distinct(), "item_id").filter(_telling())
     wanted = wanted.select("item_id", F.col("at").alias("item_at"), "hash", _slots().alias("item_slots"))
-    wanted = saved(wanted.join(wanted.groupBy("item_id").agg(F.count("*").alias("n_windows")), "item_id"))
+    sizes = wanted.groupBy("item_id").agg(F.count("*").alias("n_windows"), (F.max("item_at") + WORDS).alias("item_length"))
+    wanted = saved(wanted.join(sizes, "item_id"))
     windows = template_windows(source, "doc_id", "text_key")
     if wanted.count() <= MOST_BROADCAST_WINDOWS:
         matches = windows.join(F.broadcast(wanted), "hash").withColumn("slots", _slots())
     else:  # whole texts must not travel with each of their windows
-        matches = windows.filter(_telling()).select("doc_id", "text_key", "hash", _slots().alias("slots")).join(wanted, "hash")
+        matches = windows.filter(_telling()).select("doc_id", "text_key", "at", "hash", _slots().alias("slots")).join(wanted, "hash")
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda p: p["item_slots"].isNotNull())
     found = (
-        matches.groupBy("doc_id", "text_key", "item_id", "n_windows")
+        matches.withColumn("place", F.explode(_places()))
+        .groupBy("doc_id", "text_key", "item_id", "n_windows", "place")
         .agg(
             F.size(F.collect_set("item_at")).alias("n_found"),
             F.array_distinct(F.flatten(F.collect_set(pairs))).alias("pairs"),
@@ -105,12 +124,13 @@ def contained_items(
         .filter(F.col("n_found") >= SIMILARITY * F.col("n_windows"))
     )
     n_values = F.size(F.array_distinct(F.transform("pairs", lambda p: p["item_slots"])))
-    return found.filter(n_values >= SIMILARITY * F.size("pairs")).select(
-        "doc_id",
-        "item_id",
-        (F.col("n_found") / F.col("n_windows")).alias("coverage"),
-        F.exists("pairs", lambda p: p["item_slots"] != p["slots"]).alias("changed"),
-        "text_key",
+    same = ~F.exists("pairs", lambda p: p["item_slots"] != p["slots"])
+    best = F.max(F.struct((F.col("n_found") / F.col("n_windows")).alias("coverage"), same.alias("same")))
+    return (
+        found.filter(n_values >= SIMILARITY * F.size("pairs"))
+        .groupBy("doc_id", "text_key", "item_id")
+        .agg(best.alias("best"))
+        .select("doc_id", "item_id", "best.coverage", (~F.col("best.same")).alias("changed"), "text_key")
     )
 
 

@@ -202,6 +202,17 @@ def test_benchmark_items_with_other_values(spark):
     assert sorted(r.doc_id for r in decontaminate.drop_contaminated(docs, items).collect()) == [3, 4, 5, 6]
 
 
+def test_benchmark_items_are_judged_by_place(spark):
+    # Invented questions and documents.
+    item = "A train travels 60 miles in 2 hours and then travels 80 miles in 3 hours. It then travels 50 miles in 1 hours and stops."
+    other = item.replace("60", "75").replace("80", "95").replace("50", "35")
+    texts = {1: item, 2: f"{other} {' '.join(prose(8, 40))} {item}", 3: other, 4: " ".join(prose(9, 40))}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = {r.doc_id: (r.coverage, r.changed) for r in decontaminate.contained_items(docs, items).collect()}
+    assert found == {1: (1.0, False), 2: (1.0, False), 3: (1.0, True)}
+
+
 def test_secrets(spark):
     rng = random.Random(4)
     # Made up for the test; none of these opens anything.
