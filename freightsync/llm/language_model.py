@@ -2,9 +2,9 @@
 
 Tokens are words, A-Z in lower case, and an end token per text.  Training counts
 every token and every pair of neighbours over all training texts.  Token counts
-stay exact.  Pairs seen at least twice go to a Bloom filter: a pair with a count
-of level L is entered L times, as (pair, 1) .. (pair, L), so repeated probes
-until the first miss give back its quantised count.
+stay exact.  All pairs go to a Bloom filter: a pair with a count of level L is
+entered L times, as (pair, 1) .. (pair, L), so repeated probes until the first
+miss give back its quantised count.
 
 A token w after h then has the probability
 
@@ -39,8 +39,8 @@ FLUSH_TOKENS = 3_000_000
 
 
 def _levels() -> np.ndarray:
-    """The smallest count of each level: 2, 3, 4, 5, 7, 9, 12 .. in steps of about a quarter."""
-    out = [2]
+    """The smallest count of each level: 1, 2, 3, 4, 5, 6, 7, 8, 10 .. in steps of about a quarter."""
+    out = [1]
     while out[-1] < 1e13:
         out.append(max(out[-1] + 1, out[-1] * 5 // 4))
     return np.array(out, np.int64)
@@ -190,7 +190,7 @@ def _merge(table: pa.Table) -> pa.Table:
     """All counts of one part: exact token counts, the filter of its pairs, and what contexts they give."""
     tokens, counts = summed(_joined(table["t"], np.uint64), _joined(table["tn"], np.uint32).astype(np.int64))
     pairs, seen = summed(_joined(table["p"], np.uint64), _joined(table["pn"], np.uint32).astype(np.int64))
-    pairs, levels = pairs[seen > 1], np.searchsorted(LEVELS, seen[seen > 1], "right")
+    levels = np.searchsorted(LEVELS, seen, "right")
     contexts, masses = summed(pairs & np.uint64(0xFFFFFFFF), VALUES[levels])
     return pa.table(
         {

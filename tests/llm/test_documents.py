@@ -166,6 +166,15 @@ def test_scores(spark):
     assert parts == pytest.approx({i: r.score for i, r in scored.items()})
 
 
+def test_pairs_seen_once_count(spark):
+    table = spark.createDataFrame([(1, "red fox"), (2, "red fox"), (3, "blue fox runs"), (4, "blue fox")], "doc_id long, text string")
+    scored = {r.doc_id: r for r in language_model.score_texts(table, F.col("doc_id") < 4, weight=2.0).collect()}
+    # Of 10 tokens, 3 are ends and fox, 2 red, 1 blue and runs; each probability is (pair + 2 share) / (context + 2).
+    share = lambda count: (count + 0.1) / (10 + 0.1 * 6)
+    terms = [(1, 1, 3), (1, 3, 1), (2, 3, 3)]
+    assert scored[4].score == pytest.approx(sum(math.log10((p + 2 * share(c)) / (m + 2)) for p, c, m in terms))
+
+
 def test_filter_returns_quantised_counts():
     keys = np.random.default_rng(1).integers(0, 2**63, 20_000).astype(np.uint64)
     levels = np.arange(20_000) % 9
