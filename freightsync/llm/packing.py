@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freightsync.llm.scratch import saved
-from freightsync.llm.tokens import encode, encoder, load_ranks, vocabulary_path
+from freightsync.llm.tokens import encode, encoder, load_ranks, rank_encoder, vocabulary_path
 from freightsync.llm.words import small_batches
 
 
@@ -151,7 +151,7 @@ def token_pieces(
     end = np.array([end_token], "<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = encoder(vocabulary, lambda: ranks.value)
+        words = encoder(vocabulary, lambda: rank_encoder(ranks.value))
         for batch in small_batches(batches):
             rows, numbers, starts, sizes, pieces = [], [], [], [], []
             for row, ids in enumerate(encode(batch["text"], words)):

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 
 from freightsync.llm.words import SPACES, Block, blocks
@@ -26,6 +27,8 @@ SOLID[128:] = False
 SOLID[0xC3:] = True
 SOLID[[0xE1, 0xE2, 0xE3]] = False
 MOST_WORDS = 200_000
+#: The string that the vocabulary turns into one id wherever a text holds it.
+END_OF_TEXT, END_OF_TEXT_ID = "<|endoftext|>", 50256
 
 
 def vocabulary_path() -> str:
@@ -54,10 +57,13 @@ def word_starts(block: Block) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes columns of texts; remembers the ids of the first MOST_WORDS words."""
+    """Encodes columns of texts; remembers the ids of the first MOST_WORDS words.
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self._bpe = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    `encode_words` gives the ids of words, or of runs of words, that it has not seen yet.
+    """
+
+    def __init__(self, encode_words: Callable[[list[str]], list[Sequence[int]]]):
+        self._encode_words = encode_words
         self._hashes = np.zeros(0, np.uint64)
         self._places = np.zeros(0, np.int64)
         self._starts = np.zeros(1, np.int64)
@@ -65,7 +71,7 @@ class Encoder:
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         """Add words whose hashes are sorted and new."""
-        ids = [self._bpe.encode_ordinary(word) for word in words]
+        ids = self._encode_words(words)
         place = np.arange(len(ids)) + len(self._starts) - 1
         ends = self._starts[-1] + np.cumsum(np.fromiter(map(len, ids), np.int64, len(ids)))
         self._starts = np.concatenate([self._starts, ends])
@@ -94,20 +100,33 @@ class Encoder:
         return ids, upto[np.searchsorted(starts, block.offsets)]
 
 
+def rank_encoder(ranks: dict[bytes, int]) -> Encoder:
+    """An encoder that applies the merges of a rank file."""
+    bpe = tiktoken.Encoding("words", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return Encoder(lambda words: [bpe.encode_ordinary(word) for word in words])
+
+
 _encoders: dict[str, Encoder] = {}
 
 
-def encoder(name: str, ranks: Callable[[], dict[bytes, int]]) -> Encoder:
-    """The worker process's encoder for the vocabulary of that name, built on first use."""
+def encoder(name: str, make: Callable[[], Encoder]) -> Encoder:
+    """The worker process's encoder of that name, built on first use."""
     if name not in _encoders:
-        _encoders[name] = Encoder(ranks())
+        _encoders[name] = make()
     return _encoders[name]
 
 
 def encode(column: pa.Array, of: Encoder) -> list[np.ndarray]:
-    """The ids of each text (null: none)."""
-    out = []
-    for block in blocks(column):
+    """The ids of each text (null: none); END_OF_TEXT parts a text and has an id of its own."""
+    texts = pc.split_pattern(column.cast(pa.large_string()).fill_null(""), END_OF_TEXT)
+    parts = []
+    for block in blocks(texts.flatten()):
         ids, ends = of.encode(block)
-        out += np.split(ids, ends[1:-1])
+        parts += np.split(ids, ends[1:-1])
+    if len(parts) == len(texts):
+        return parts
+    out, at, mark = [], 0, np.array([END_OF_TEXT_ID], np.uint32)
+    for n in pc.list_value_length(texts).to_pylist():
+        out.append(np.concatenate([x for part in parts[at : at + n] for x in (mark, part)][1:]))
+        at += n
     return out

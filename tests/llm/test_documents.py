@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from freightsync.llm import decontaminate, language_model, near_duplicates, packing, quality, secrets
-from freightsync.llm.tokens import Encoder, encode, load_ranks, vocabulary_path
+from freightsync.llm.tokens import encode, load_ranks, rank_encoder, vocabulary_path
 
 SCHEMA = "doc_id long, text string, _word string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -126,8 +126,7 @@ def test_word_by_word_ids_are_those_of_the_whole_text():
     rng = random.Random(2)
     texts = ["".join(rng.choices(" \n\tab'9é  .日\r-s ", k=14)) for _ in range(3000)] + ["", "it's  they're\n\n ok "]
     whole = Tokenizer.from_file(vocabulary_path().replace(".tiktoken", ".json"))
-    whole.encode_special_tokens = True
-    found = encode(pa.array(texts), Encoder(load_ranks(vocabulary_path())))
+    found = encode(pa.array(texts), rank_encoder(load_ranks(vocabulary_path())))
     assert [x.tolist() for x in found] == [x.ids for x in whole.encode_batch(texts, add_special_tokens=False)]
 
 
