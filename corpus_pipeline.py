@@ -16,8 +16,8 @@ from freightsync.llm.decontaminate import drop_contaminated
 from freightsync.llm.near_duplicates import drop_near_duplicates
 from freightsync.llm.packing import pack, token_pieces
 from freightsync.llm.quality import drop_repetitive
-from freightsync.llm.scratch import saved
 from freightsync.llm.secrets import redact_secrets
+from freightsync.scratch import saved
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,16 +8,17 @@ the other tables of their load group.  These are the entry points a data team sc
 
 from __future__ import annotations
 
-import uuid
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightsync.operators.relational import filter_after_mark, filter_not_deleted
 from freightsync.operators.sequence import prefix_bound
-from freightsync.plans import drains, loads, reports, specs
+from freightsync.plans import billing, drains, loads, reports, shipments, specs
 from freightsync.plans.replicate import GroupLoad, mark_column, publish_drain
-from freightsync.session import checkpoint_dir, materialize
+from freightsync.scratch import result_folder, saved
+from freightsync.session import materialize
 from freightsync.sources.stores import FrameSources, ParquetSources, ReplicaStore
 from freightsync.streaming import delivery
 
@@ -29,15 +30,18 @@ def sources(spark: SparkSession, source_dir: str) -> ParquetSources:
 # --- single batches -----------------------------------------------------------
 
 
+def _replica(spark: SparkSession, replica_dir: str | None) -> ReplicaStore:
+    return ReplicaStore(spark, replica_dir) if replica_dir else ReplicaStore.temporary(spark)
+
+
 def _appended(spark, source_dir, spec, mark, batch_size, replica_dir, lines=False, **options) -> DataFrame:
     """Append the group's next batch to a replica, lines before headers; return the headers or the lines.
 
     The replica is a fresh one unless `replica_dir` is given; then the batch
     starts after the replica's own mark unless `mark` is given too.
     """
-    store = ReplicaStore(spark, replica_dir or _scratch(spark, spec.target))
-    group = GroupLoad(spec, sources(spark, source_dir), store, batch_size, mark=mark, options=options).run()
-    return group.lines if lines else group.header
+    group = GroupLoad(spec, sources(spark, source_dir), _replica(spark, replica_dir), batch_size, mark, options=options).run()
+    return group.loaded_lines() if lines else group.loaded_headers()
 
 
 def job_master_batch(spark, source_dir, mark=None, skip=17, batch_size=10, replica_dir=None) -> DataFrame:
@@ -164,11 +168,11 @@ def _drained(spark, source_dir, spec, batch_size, replica_dir, lines=False, skip
     """Append every remaining run of a group to a replica; return the appended headers or lines with `run`.
 
     The replica is a fresh one unless `replica_dir` is given.  Runs go on from
-    its mark and are numbered from 1 in each call.  Headers are checkpointed
+    its mark and are numbered from 1 in each call.  Headers are stored
     once and their lines derived from that copy, so both describe the same runs.
     """
     src = sources(spark, source_dir)
-    store = ReplicaStore(spark, replica_dir or _scratch(spark, spec.target))
+    store = _replica(spark, replica_dir)
     mark = store.mark(spec.target, mark_column(spec))
     if isinstance(spec, specs.JobMasterSpec):
         # The highest id counts as rows already read, just as it does for a single batch.
@@ -178,9 +182,9 @@ def _drained(spark, source_dir, spec, batch_size, replica_dir, lines=False, skip
     else:
         later = filter_after_mark(src.table(spec.source), spec.cursor, mark)
         drained = drains.header_drain(spec, FrameSources({spec.source: later}, src), batch_size)
-    drained = materialize(drained)
-    details = materialize(drains.detail_drain(spec, drained, src)) if spec.detail is not None else None
-    publish_drain(store, spec, drained, details)
+    drained = saved(drained)
+    details = saved(drains.detail_drain(spec, drained, src)) if spec.detail is not None else None
+    publish_drain(store, spec, drained, details, mark)
     return details if lines else drained
 
 
@@ -229,6 +233,21 @@ def credit_invoice_detail_drain(spark, source_dir, batch_size=10, replica_dir=No
     return _drained(spark, source_dir, specs.CREDIT_INVOICE, batch_size, replica_dir, lines=True)
 
 
+def air_import_awb_drain(spark, source_dir, batch_size=10, replica_dir=None) -> DataFrame:
+    """Every run of the air import waybill load appended to a replica after its mark, with `run`."""
+    return _drained(spark, source_dir, specs.AIR_IMPORT_AWB, batch_size, replica_dir)
+
+
+def sea_import_bl_drain(spark, source_dir, batch_size=20, replica_dir=None) -> DataFrame:
+    """Every run of the sea import B/L load, headers alone, appended to a replica after its mark, with `run`."""
+    return _drained(spark, source_dir, replace(specs.SEA_IMPORT_BL, detail=None), batch_size, replica_dir)
+
+
+def vendor_invoice_drain(spark, source_dir, batch_size=10, replica_dir=None) -> DataFrame:
+    """Every run of the vendor invoice load, headers alone, appended to a replica after its mark, with `run`."""
+    return _drained(spark, source_dir, replace(specs.VENDOR_INVOICE, detail=None), batch_size, replica_dir)
+
+
 def credit_invoice_repeat_refs(spark, source_dir, batch_size=10) -> DataFrame:
     """References that reach the invoice replica more than once because dedup sees one batch."""
     drained = drains.header_drain(specs.CREDIT_INVOICE, sources(spark, source_dir), batch_size)
@@ -282,6 +301,11 @@ def drain_run_summary(spark, source_dir, batch_size=10, skip=17) -> DataFrame:
     return out
 
 
+def replica_missing_documents(spark, source_dir, batch_size=None) -> DataFrame:
+    """Waybills and bills of lading that no run of a repeated load brings to the replica."""
+    return reports.missing_documents(sources(spark, source_dir), batch_size)
+
+
 def job_master_offset_drift(spark, source_dir, skip=17, batch_size=10) -> DataFrame:
     """Jobs the offset cursor reloads or never loads, compared with the key cursor."""
     return drains.offset_drift(specs.JOB_MASTER, sources(spark, source_dir), skip, batch_size)
@@ -290,11 +314,6 @@ def job_master_offset_drift(spark, source_dir, skip=17, batch_size=10) -> DataFr
 # --- continuous delivery ------------------------------------------------------
 
 
-def _scratch(spark: SparkSession, name: str) -> str:
-    """A fresh folder for a job's sink and stream checkpoint in the shared checkpoint folder."""
-    return f"{checkpoint_dir(spark)}/{name}-{uuid.uuid4().hex}"
-
-
 def job_costing_stream(spark, source_dir, skip=17, sink_dir=None) -> DataFrame:
     """Costing lines streamed as they arrive, for every job the job master load accepts.
 
@@ -312,7 +331,7 @@ def job_costing_stream(spark, source_dir, skip=17, sink_dir=None) -> DataFrame:
     accepted = filter_not_deleted(jobs, spec.status, spec.deleted_code).select(spec.key)
     stream = delivery.read_stream(spark, delivery.table_glob(source_dir, "jmjm2"), delivery.source_schema("jmjm2"))
     rows = delivery.detail_lines_stream(stream, specs.JOB_COSTING, accepted, spec.key)
-    base = sink_dir or _scratch(spark, "job-costing-stream")
+    base = sink_dir or result_folder(spark)
     delivery.append_to_files(rows, f"{base}/JobCosting_Table", f"{base}/_checkpoint").awaitTermination()
     return spark.read.parquet(f"{base}/JobCosting_Table")
 
@@ -323,7 +342,7 @@ def air_export_dimension_stream(spark, source_dir, sink_dir=None) -> DataFrame:
     headers = materialize(loads.header_batch(specs.AIR_EXPORT_AWB, src, None, None).select("AwbNo"))
     stream = delivery.read_stream(spark, delivery.table_glob(source_dir, "aeaw2"), delivery.source_schema("aeaw2"))
     rows = delivery.detail_lines_stream(stream, specs.AIR_EXPORT_DIMENSION, headers, "AwbNo")
-    base = sink_dir or _scratch(spark, "air-export-dimension-stream")
+    base = sink_dir or result_folder(spark)
     delivery.append_to_files(rows, f"{base}/AirExportAWBDimension_Table", f"{base}/_checkpoint").awaitTermination()
     return spark.read.parquet(f"{base}/AirExportAWBDimension_Table")
 
@@ -331,12 +350,11 @@ def air_export_dimension_stream(spark, source_dir, sink_dir=None) -> DataFrame:
 def credit_invoice_stream(spark, source_dir, store_dir=None) -> DataFrame:
     """Customer invoices streamed into the replica, with the load's dedup on each micro-batch."""
     stream = delivery.read_stream(spark, delivery.table_glob(source_dir, "ivcr1"), delivery.source_schema("ivcr1"))
-    base = store_dir or _scratch(spark, "credit-invoice-stream")
+    base = store_dir or result_folder(spark)
     store = ReplicaStore(spark, f"{base}/replica")
     spec = specs.CREDIT_INVOICE
     delivery.append_with_batch_dedup(stream, spec, store, f"{base}/_checkpoint").awaitTermination()
-    out = store.read(spec.target)
-    return out if out is not None else spark.createDataFrame([], loads.header_batch(spec, sources(spark, source_dir)).schema)
+    return store.read(spec.target)
 
 
 # --- reports ------------------------------------------------------------------
@@ -367,6 +385,16 @@ def soft_deleted_jobs(spark, source_dir) -> DataFrame:
     return reports.soft_deleted_jobs(sources(spark, source_dir))
 
 
+def shipment_register(spark, source_dir) -> DataFrame:
+    """All current shipments, air and sea, export and import, with their job's date and profit."""
+    return shipments.shipment_register(sources(spark, source_dir))
+
+
+def job_margin_check(spark, source_dir, job_no=None) -> DataFrame:
+    """Each job's margin from its current invoices beside the stored profit summary; one job if `job_no` is given."""
+    return billing.job_margins(sources(spark, source_dir), job_no)
+
+
 def source_schema_check(spark, source_dir) -> DataFrame:
     """Declared versus found type of every source column the loads read."""
     return reports.source_schema_check(spark, sources(spark, source_dir))

@@ -12,11 +12,13 @@ many slots of the current run are already used.
    state and the number of runs started inside it.  States that cannot close
    a run inside the chunk follow one linear rule, so a chunk lists at most
    min(N, chunk weight) + 1 states;
-2. Spark's driver composes those tables in chunk order (small integers only);
+2. the tables of neighbours are combined into one, round after round, until one
+   table covers all chunks; on the way back down each table passes the entry
+   state on to its parts (a parallel prefix in log n rounds);
 3. each chunk replays its rows from its known entry state.
 
-Both passes are grouped pandas functions over bounded chunks; all row data
-stays on the executors.
+All steps are grouped pandas functions over bounded groups; nothing but the number
+of chunks reaches Spark's driver.
 """
 
 from __future__ import annotations
@@ -30,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightsync.operators.sequence import with_position
+from freightsync.session import materialize
 
 CHUNK_ROWS = 200_000
 
@@ -73,11 +76,6 @@ def _table_for(weights: np.ndarray, capacity: int, states: np.ndarray) -> tuple[
     return exits, starts
 
 
-def _transfer_table(weights: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Exit state and runs started in a chunk, for each entry state 0..capacity-1."""
-    return _table_for(weights, capacity, np.arange(capacity, dtype=np.int64))
-
-
 def _compact_table(weights: np.ndarray, capacity: int) -> tuple[int, int, np.ndarray, np.ndarray, np.ndarray]:
     """The transfer table without its linear part.
 
@@ -109,65 +107,93 @@ def _replay(weights: np.ndarray, capacity: int, used: int, runs_before: int) ->
     return run, take
 
 
-def assign_runs(df: DataFrame, cursor: str, weight: str, capacity: int, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+TABLE = "level long, chunk long, used long, exit long, starts long, low long, total long"
+
+
+def _step(table: pd.DataFrame, used: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Exit state and runs started for each entry state, by one chunk's sorted table."""
+    listed = (used == 0) | (used >= table["low"].iloc[0])
+    at = np.minimum(np.searchsorted(table["used"].to_numpy(), used), len(table) - 1)
+    exits = np.where(listed, table["exit"].to_numpy()[at], used + table["total"].iloc[0])
+    return exits, np.where(listed, table["starts"].to_numpy()[at], 0)
+
+
+def _in_order(tables: pd.DataFrame) -> list[pd.DataFrame]:
+    return [t for _, t in tables.sort_values(["chunk", "used"]).groupby("chunk")]
+
+
+def _table_frame(level: int, chunk: int, low: int, total: int, states, exits, starts) -> pd.DataFrame:
+    return pd.DataFrame(
+        {"level": level, "chunk": chunk, "used": states, "exit": exits, "starts": starts, "low": low, "total": total}
+    )
+
+
+def _combined(tables: pd.DataFrame, capacity: int, fan: int) -> pd.DataFrame:
+    """One table that does what neighbouring chunks do one after the other."""
+    total = sum(int(t["total"].iloc[0]) for t in _in_order(tables))
+    low = max(1, capacity - total)
+    states = np.concatenate(([0], np.arange(low, capacity, dtype=np.int64)))
+    used, starts = states, np.zeros(len(states), np.int64)
+    for table in _in_order(tables):
+        used, started = _step(table, used)
+        starts = starts + started
+    return _table_frame(tables["level"].iloc[0] + 1, tables["chunk"].iloc[0] // fan, low, total, states, used, starts)
+
+
+def chunk_entries(tables: DataFrame, chunks: int, capacity: int, fan: int = 16) -> DataFrame:
+    """The entry state of every chunk and the runs started before it, from the chunks' tables."""
+    levels = [tables]
+    while chunks > 1:
+        parent = (F.col("chunk") / F.lit(fan)).cast("long")
+        combine = lambda pdf: _combined(pdf, capacity, fan)
+        levels.append(materialize(levels[-1].groupBy(parent.alias("parent")).applyInPandas(combine, TABLE)))
+        chunks = -(-chunks // fan)
+
+    def hand_down(pdf: pd.DataFrame) -> pd.DataFrame:
+        used, runs, rows = pdf["entry"].iloc[:1].to_numpy(), int(pdf["runs"].iloc[0]), []
+        for table in _in_order(pdf):
+            rows.append((table["chunk"].iloc[0], used[0], runs))
+            used, started = _step(table, used)
+            runs += int(started[0])
+        return pd.DataFrame(rows, columns=["chunk", "entry", "runs"])
+
+    entries = levels[-1].select("chunk", F.lit(0).cast("long").alias("entry"), F.lit(0).cast("long").alias("runs")).distinct()
+    for level in reversed(levels[:-1]):
+        above = entries.withColumnRenamed("chunk", "parent")
+        parts = level.withColumn("parent", (F.col("chunk") / F.lit(fan)).cast("long")).join(above, "parent")
+        entries = materialize(parts.groupBy("parent").applyInPandas(hand_down, "chunk long, entry long, runs long"))
+    return entries
+
+
+def assign_runs(
+    df: DataFrame, cursor: str, weight: str, capacity: int, chunk_rows: int = CHUNK_ROWS, fan: int = 16
+) -> DataFrame:
     """Add `run` (1, 2, ...) and `take` (rows of the header in that run) to each header.
 
     `df` has one row per header with a unique, non-null `cursor` and an integer
     `weight` >= 1 (its joined rows).  Every header lands in exactly one run.
     """
-    spark = df.sparkSession
     capacity = int(capacity)
     numbered = with_position(df.select(cursor, weight), [F.col(cursor).asc()], name="_pos")
-    chunked = numbered.withColumn("_chunk", ((F.col("_pos") - 1) / F.lit(chunk_rows)).cast("long"))
+    chunked = numbered.withColumn("chunk", ((F.col("_pos") - 1) / F.lit(chunk_rows)).cast("long"))
+    chunks = -(-numbered.count() // chunk_rows)
 
     def transfer(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("_pos")
-        low, total, states, exits, starts = _compact_table(pdf[weight].to_numpy(dtype=np.int64), capacity)
-        return pd.DataFrame(
-            {
-                "_chunk": np.repeat(pdf["_chunk"].iloc[0], len(states)),
-                "used": states,
-                "exit": exits,
-                "starts": starts,
-                "low": np.repeat(low, len(states)),
-                "total": np.repeat(total, len(states)),
-            }
-        )
-
-    # At most min(capacity, chunk weight) + 1 small rows per chunk.
-    tables = (
-        chunked.groupBy("_chunk")
-        .applyInPandas(transfer, "_chunk long, used long, exit long, starts long, low long, total long")
-        .collect()
-    )
-    by_chunk: dict[int, tuple[int, int, dict[int, tuple[int, int]]]] = {}
-    for r in tables:
-        low, total, listed = by_chunk.setdefault(r["_chunk"], (r["low"], r["total"], {}))
-        listed[r["used"]] = (r["exit"], r["starts"])
-    # Compose the per-chunk tables in chunk order.
-    entry_rows = []
-    used, runs_before = 0, 0
-    for chunk in sorted(by_chunk):
-        entry_rows.append((int(chunk), int(used), int(runs_before)))
-        low, total, listed = by_chunk[chunk]
-        used, started = listed[used] if used in listed else (used + total, 0)
-        runs_before += started
-    entries = spark.createDataFrame(entry_rows, "_chunk long, _entry_used long, _runs_before long")
+        weights = pdf.sort_values("_pos")[weight].to_numpy(dtype=np.int64)
+        low, total, states, exits, starts = _compact_table(weights, capacity)
+        return _table_frame(0, pdf["chunk"].iloc[0], low, total, states, exits, starts)
+
+    if chunks > 1:
+        tables = materialize(chunked.groupBy("chunk").applyInPandas(transfer, TABLE))
+        entered = chunked.join(chunk_entries(tables, chunks, capacity, fan), "chunk")
+    else:
+        entered = chunked.withColumn("entry", F.lit(0)).withColumn("runs", F.lit(0))
 
     def replay(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_pos")
-        run, take = _replay(
-            pdf[weight].to_numpy(dtype=np.int64),
-            capacity,
-            int(pdf["_entry_used"].iloc[0]),
-            int(pdf["_runs_before"].iloc[0]),
-        )
+        entry, runs = int(pdf["entry"].iloc[0]), int(pdf["runs"].iloc[0])
+        run, take = _replay(pdf[weight].to_numpy(dtype=np.int64), capacity, entry, runs)
         return pd.DataFrame({cursor: pdf[cursor].to_numpy(), "run": run.astype(np.int32), "take": take})
 
-    cursor_type = dict(df.dtypes)[cursor]
-    assigned = (
-        chunked.join(F.broadcast(entries), "_chunk")
-        .groupBy("_chunk")
-        .applyInPandas(replay, f"{cursor} {cursor_type}, run int, take long")
-    )
+    assigned = entered.groupBy("chunk").applyInPandas(replay, f"{cursor} {dict(df.dtypes)[cursor]}, run int, take long")
     return df.join(assigned, cursor)

@@ -27,15 +27,21 @@ def with_position(
     start: int = 0,
     weight: str | None = None,
     running: str | None = None,
+    repeats: bool = False,
 ) -> DataFrame:
     """Add `name` = start + 1, 2, ... in `order`, and optionally a running sum.
 
-    `order` must be a total order for the positions to be deterministic.  When
+    `order` must be a total order for the positions to be deterministic.  Rows that
+    agree in all of it would meet in one task; with `repeats` they are told apart by
+    where they lie in the stored input, so that many of them are spread over tasks.  When
     `weight` is given, `running` receives the inclusive running sum of that
     column in the same order.  The result is checkpointed in the shared
     checkpoint folder and can be reused by several jobs.
     """
-    tagged = materialize(df.sort(*order).withColumn("_seq_id", F.monotonically_increasing_id()))
+    if repeats:
+        df = materialize(df).withColumn("_seq_at", F.monotonically_increasing_id())
+        order = [*order, F.col("_seq_at").asc()]
+    tagged = materialize(df.sort(*order).drop("_seq_at").withColumn("_seq_id", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_seq_id"), _LOCAL_BITS)
     local = F.col("_seq_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     aggs = [F.count(F.lit(1)).alias("_seq_n")]
@@ -63,12 +69,6 @@ def with_position(
     return out.drop("_seq_id", "_seq_part", "_seq_off", "_seq_woff")
 
 
-def kth_key(df: DataFrame, key: str, k: int, small: int = 100_000):
-    """The k-th smallest value of a unique, non-null key (None when k < 1 or beyond the rows)."""
-    bound = prefix_bound(df, key, k, small)
-    return None if bound is None else bound[0]
-
-
 def prefix_bound(df: DataFrame, key: str, k: int, small: int = 100_000):
     """The last key of the first k rows in key order (NULLs first), and whether a NULL is among them.
 

@@ -161,13 +161,17 @@ def detail_batch(
     headers: DataFrame,
     sources: Sources,
     bound: int | None = None,
+    keys: tuple | None = None,
 ) -> DataFrame:
     """Lines of the header batch, cleaned; ordered by key where the target wants it.
 
     A line loads once however often its parent appears in the batch; repeated
-    source lines stay repeated.  NULL keys match nothing.
+    source lines stay repeated.  NULL keys match nothing.  `keys` are the batch's
+    lowest and highest key, which let the scan skip row groups outside that range.
     """
     lines = sources.table(detail.source)
+    if keys is not None and None not in keys:
+        lines = lines.where(key_range(F.col(detail.key), *keys))
     if detail.nonblank_key:
         lines = filter_key_nonblank(lines, detail.key)
     lines = semi_join_keys(lines, detail.key, headers, detail.header_key, text=detail.text_key, bound=bound)
@@ -177,6 +181,16 @@ def detail_batch(
     return out
 
 
+def key_range(key: Column, low, high) -> Column:
+    """A filter for the scan that passes every key from `low` to `high`, trailing spaces ignored."""
+    above = key >= F.lit(low)
+    if not isinstance(high, str):
+        return above & (key <= F.lit(high))
+    # '!' follows the space, so `high` with trailing spaces sorts before it; a control
+    # character in `high` would sort before the space.
+    return above & (key < F.lit(high + "!")) if min(high, default=" ") >= " " else above
+
+
 def detail_runs(detail: DetailSpec, headers: DataFrame, sources: Sources, scope: str = "run") -> DataFrame:
     """Lines of every (run, header key) pair of a drained header table, with the run."""
     lines = sources.table(detail.source)
@@ -197,7 +211,7 @@ def _number_from(df: DataFrame, order: Sequence[Column], start: int, name: str,
     if bounded:
         # At most one batch of rows: a single ordered window is fine.
         return df.withColumn(name, (F.lit(start) + F.row_number().over(Window.orderBy(*order))).cast("bigint"))
-    return with_position(df, order, name=name, start=start).withColumn(name, F.col(name).cast("bigint"))
+    return with_position(df, order, name=name, start=start, repeats=True).withColumn(name, F.col(name).cast("bigint"))
 
 
 def job_master_batch(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from freightsync.functions.clean import trimmed_key, zero_date
 from freightsync.operators.relational import filter_after_mark, filter_not_null
 from freightsync.plans import specs
+from freightsync.plans.drains import header_drain
 from freightsync.plans.loads import header_batch
 from freightsync.sources.stores import Sources, schema_report
 
@@ -276,3 +277,34 @@ def source_key_cardinality_approx(sources: Sources, relative_error: float = 0.01
             )
         )
     return _union(frames)
+
+
+# Header loads of shipping documents, with the column that holds the document's number.
+DOCUMENT_LOADS = (
+    (specs.AIR_EXPORT_AWB, "AwbNo"),
+    (specs.AIR_IMPORT_AWB, "AwbNo"),
+    (specs.SEA_EXPORT_BL, "BlNo"),
+    (specs.SEA_IMPORT_BL, "BlNo"),
+)
+
+
+def missing_documents(sources: Sources, batch_size: int | None = None) -> DataFrame:
+    """Documents that a repeated load never brings to the replica, because dedup kept a later one of their job.
+
+    One row per document number of a source table, with its rows there and the
+    highest TrxNo.  `batch_size` is that of all four loads, by default each load's own.
+    """
+    frames = []
+    for spec, column in DOCUMENT_LOADS:
+        number = trimmed_key(F.col(column)).alias("document_no")
+        entries = (
+            sources.table(spec.source)
+            .select(number, spec.cursor)
+            .where(F.col("document_no") != F.lit(""))
+            .groupBy("document_no")
+            .agg(F.count(F.lit(1)).alias("entries"), F.max(spec.cursor).alias("last_trxno"))
+        )
+        loaded = header_drain(spec, sources, batch_size or spec.batch_size).select(number)
+        missing = entries.join(loaded, "document_no", "left_anti")
+        frames.append(missing.select(F.lit(spec.source).alias("source_table"), "document_no", "entries", "last_trxno"))
+    return _union(frames)

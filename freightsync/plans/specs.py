@@ -334,7 +334,7 @@ ALL_LOADS = (
     SALES_LEDGER,
 )
 
-# Declared source schemas of the twelve operational tables the loads read.
+# Declared source schemas of the twelve operational tables that every deployment has.
 SOURCE_TYPES = {
     "jmjm1": "JobNo string, JobType string, ShipmentType string, StatusCode string, JobDate timestamp_ntz,"
     " CreateDateTime timestamp_ntz",
@@ -375,6 +375,30 @@ SOURCE_TYPES = {
 }
 
 
+# Declared source schemas of the import and purchase tables.
+IMPORT_AND_PURCHASE_TYPES = {
+    "aiaw1": "TrxNo bigint, JobNo string, AwbNo string, MAwbNo string, HAwbNo string, CommodityDescription string,"
+    " ConsigneeName string, CustomerName string, DeliveryAgentName string, OriginName string, ShipmentType string,"
+    " ShipMode string, ShipperName string, ArrivalDateTime timestamp_ntz, JobDate timestamp_ntz,"
+    " AvailablePcs decimal(18,5), ChargeWeight decimal(18,5)",
+    "sibl1": "TrxNo bigint, JobNo string, BlNo string, HBlNo string, OBlNo string, CargoType string,"
+    " CommodityCode string, CommodityDescription string, ConsigneeName string, CustomerName string,"
+    " DeliveryOrderReadyRemark string, OriginName string, PortOfLoadingName string, DestName string,"
+    " PortOfDischargeName string, PlaceOfDelivery string, PlaceOfReceipt string, MotherVesselName string,"
+    " MotherVoyage string, NotifyName string, ShipmentType string, ShipMode string, ShippinglineCode string,"
+    " VesselName string, VoyageNo string, EtaDate timestamp_ntz, EtdDate timestamp_ntz,"
+    " MasterGrossWeight decimal(18,5), MasterPcs decimal(18,5), MasterVolume decimal(18,5)",
+    "plvi1": "TrxNo bigint, RefNo string, JobNo string, InvoiceNo string, ApplyToInvoice string, AccCode string,"
+    " BankCode string, VatCode string, VoucherNo string, VoucherType string, VatAmt decimal(18,5),"
+    " InvoiceAndVatLocalAmt decimal(18,5), InvoiceDate timestamp_ntz",
+    "plvx1": "RefNo string, VendorVatReceiptNo string, VendorName string, CurrCode string, PayRefNo string,"
+    " PaidAmt decimal(18,5), TotalExmAmt decimal(18,5), TotalStdAmt decimal(18,5), TotalVatAmt decimal(18,5),"
+    " TotalZeroAmt decimal(18,5)",
+}
+
+DECLARED_TYPES = SOURCE_TYPES | IMPORT_AND_PURCHASE_TYPES
+
+
 def source_columns(table: str) -> list[tuple[str, str]]:
     """(column, type) pairs of a declared source table, in declared order."""
-    return re.findall(r"(\w+) (\w+(?:\(\d+,\d+\))?)", SOURCE_TYPES[table])
+    return re.findall(r"(\w+) (\w+(?:\(\d+,\d+\))?)", DECLARED_TYPES[table])

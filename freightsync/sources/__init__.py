@@ -10,7 +10,7 @@ from freightsync.sources.stores import (
     Sources,
     checked,
     positional,
-    register_views,
+    scan_query,
     schema_report,
 )
 
@@ -24,6 +24,6 @@ __all__ = [
     "Sources",
     "checked",
     "positional",
-    "register_views",
+    "scan_query",
     "schema_report",
 ]

@@ -1,25 +1,26 @@
 """Where rows come from and where they go.
 
-Sources are read with their declared types and rejected on a mismatch.  The
-replica store appends each batch by column position and publishes a load
-group atomically: the group's tables are written first, each into its own
-attempt folder, and a one-file commit record written last makes them visible
-together.  A run that stops before its commit record leaves only invisible
-attempt folders behind, so the retry recomputes the batch from the unchanged
-mark and no row appears twice.
+Sources are read with their declared types and rejected on a mismatch.  Targets
+are catalog tables that take each batch by column position as a partition of its
+own.  A load writes its lines first and its header last, and the next load starts from
+the header's highest key.  A run that stops before its header is written thus
+leaves the mark as it was; the retry computes the same batch again and replaces
+the lines that were left.
 """
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 from collections.abc import Mapping, Sequence
+from functools import cached_property
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.errors import AnalysisException
 
-from freightsync.plans.specs import SOURCE_TYPES, source_columns
+from freightsync.plans.specs import DECLARED_TYPES, source_columns
+from freightsync.scratch import exists, result_database
 
 
 class SchemaMismatch(ValueError):
@@ -69,7 +70,7 @@ class ParquetSources(Sources):
 
     def table(self, name: str) -> DataFrame:
         df = self.raw(name)
-        if self.check and name in SOURCE_TYPES:
+        if self.check and name in DECLARED_TYPES:
             df = checked(df, name)
         return df
 
@@ -85,7 +86,7 @@ class FrameSources(Sources):
     def table(self, name: str) -> DataFrame:
         if name in self.frames:
             df = self.frames[name]
-            return checked(df, name) if self.check and name in SOURCE_TYPES else df
+            return checked(df, name) if self.check and name in DECLARED_TYPES else df
         if self.fallback is None:
             raise KeyError(name)
         return self.fallback.table(name)
@@ -104,7 +105,7 @@ class CatalogSources(Sources):
 
     def table(self, name: str) -> DataFrame:
         df = self.raw(name)
-        return checked(df, name) if self.check and name in SOURCE_TYPES else df
+        return checked(df, name) if self.check and name in DECLARED_TYPES else df
 
 
 class JdbcSources(Sources):
@@ -141,17 +142,18 @@ class JdbcSources(Sources):
 
     def table(self, name: str) -> DataFrame:
         df = self.raw(name)
-        return checked(df, name) if self.check and name in SOURCE_TYPES else df
+        return checked(df, name) if self.check and name in DECLARED_TYPES else df
 
 
-def register_views(sources: Sources, names: Sequence[str]) -> None:
-    """Register each source as a temporary view so ad-hoc SQL can read it.
+def scan_query(sources: Sources, names: Sequence[str], query: str, args: Mapping[str, object] | None = None) -> DataFrame:
+    """The result of a SELECT over the named sources, with its named parameters bound to `args`.
 
-    Queries then bind values as named parameters, for example
-    `spark.sql("SELECT * FROM ivcr1 WHERE TrxNo > :mark", args={"mark": m})`.
+    The query names a table as `{ivcr1}` and a parameter as `:mark`; values are
+    bound, never pasted into the text.
     """
-    for name in names:
-        sources.table(name).createOrReplaceTempView(name)
+    tables = {name: sources.table(name) for name in names}
+    spark = next(iter(tables.values())).sparkSession
+    return spark.sql(query, args=dict(args or {}), **tables)
 
 
 def positional(df: DataFrame, schema: StructType) -> DataFrame:
@@ -170,114 +172,95 @@ def positional(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 class ReplicaStore:
-    """The replica: one folder per target table under `root`, plus a commit log.
+    """The replica: its targets are tables of one catalog database, partitioned by `batch`.
 
-    Layout: `<root>/<table>/batch=<token>/attempt=<id>/part-*.parquet` and
-    `<root>/_commits/attempt=<id>/part-*.parquet`, one file per attempt whose
-    rows name the (table, batch) pairs it publishes, with their row counts and
-    marks.  Only committed (batch, attempt) pairs are part of a table.
+    Every batch is one partition.  Appending a batch replaces its own partition and
+    no other, so a repeated append leaves its rows once.  The tables lie below
+    `root`; a session without a shared catalog registers those it finds there.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.database = database or "replica_" + hashlib.sha256(self.root.encode()).hexdigest()[:12]
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}` LOCATION '{self.root}'")
 
-    COMMIT_SCHEMA = "table_name string, batch string, new_rows bigint, pass_id string, mark bigint, attempt string"
-
-    def _commits(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(self.COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
-        except AnalysisException:
-            return None
-
-    def is_committed(self, token: str) -> bool:
-        """Whether a batch named `token` was already published (a replay is then a no-op)."""
-        commits = self._commits()
-        return commits is not None and commits.where(F.col("batch") == F.lit(token)).limit(1).count() > 0
+    @staticmethod
+    def temporary(spark: SparkSession) -> ReplicaStore:
+        """An empty replica that is dropped when the process ends."""
+        name, root = result_database(spark)
+        return ReplicaStore(spark, root, name)
+
+    def _name(self, table: str) -> str:
+        return f"`{self.database}`.`{table}`"
+
+    def _create(self, table: str, schema: StructType) -> None:
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {self._name(table)} ({columns}, batch string) USING parquet"
+            f" OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY (batch) LOCATION '{self.root}/{table}'"
+        )
 
-    def read(self, table: str) -> DataFrame | None:
-        """The committed rows of a target, or None when nothing was ever committed."""
-        commits = self._commits()
-        if commits is None:
+    def _known(self, table: str) -> bool:
+        if self.spark.catalog.tableExists(self._name(table)):
+            return True
+        if not exists(self.spark, f"{self.root}/{table}"):
+            return False
+        self._create(table, self.spark.read.parquet(f"{self.root}/{table}").drop("batch").schema)
+        self.spark.sql(f"ALTER TABLE {self._name(table)} RECOVER PARTITIONS")
+        return True
+
+    def batches(self, table: str) -> list[str]:
+        """The names of a target's batches; the catalog lists them without reading data."""
+        if not self._known(table):
+            return []
+        return [unquote(r[0].removeprefix("batch=")) for r in self.spark.sql(f"SHOW PARTITIONS {self._name(table)}").collect()]
+
+    def read(self, table: str, batch: str | None = None) -> DataFrame | None:
+        """The rows of a target, or of one of its batches; None when nothing was ever appended."""
+        if not self._known(table):
             return None
-        try:
-            rows = self.spark.read.parquet(f"{self.root}/{table}")
-        except AnalysisException:
-            return None
-        keys = commits.where(F.col("table_name") == F.lit(table)).select("batch", "attempt").distinct()
-        # One row per committed attempt: a small, bounded broadcast side.
-        return rows.join(F.broadcast(keys), ["batch", "attempt"], "left_semi").drop("batch", "attempt")
-
-    def schema(self, table: str) -> StructType | None:
-        df = self.read(table)
-        return None if df is None else df.schema
+        rows = self.spark.table(self._name(table))
+        return (rows if batch is None else rows.where(F.col("batch") == F.lit(batch))).drop("batch")
 
-    def mark(self, table: str, column: str):
-        """High-water mark: MAX(column) over the committed rows; None when empty.
+    def append(self, table: str, df: DataFrame, batch: str, mark: str | None = None) -> tuple[int, object]:
+        """Append a batch by column position; return its rows and the highest value of its column `mark`.
 
-        Batches record their own mark in the commit log, so the mark is read
-        from one small row per batch instead of scanning the target; a table
-        with batches that recorded none is scanned.
-        """
-        commits = self._commits()
-        if commits is None:
-            return None
-        row = (
-            commits.where(F.col("table_name") == F.lit(table))
-            .agg(F.max("mark").alias("m"), F.count(F.lit(1)).alias("n"), F.count("mark").alias("known"))
-            .first()
-        )
-        if row["n"] == 0:
-            return None
-        if row["known"] == row["n"]:
-            return row["m"]
-        df = self.read(table)
-        return None if df is None else df.agg(F.max(column)).first()[0]
-
-    def write_attempt(self, table: str, df: DataFrame, token: str, attempt: str) -> None:
-        """Write one table's batch into its own attempt folder (invisible until committed)."""
-        existing = self.schema(table)
-        if existing is not None:
-            df = positional(df, existing)
-        df.write.mode("errorifexists").parquet(f"{self.root}/{table}/batch={token}/attempt={attempt}")
-
-    def committed_in_pass(self, pass_id: str) -> dict[str, int]:
-        """Tables a replication pass already published, with their new rows (one small row per table)."""
-        commits = self._commits()
-        if commits is None:
-            return {}
-        rows = commits.where(F.col("pass_id") == F.lit(pass_id)).select("table_name", "new_rows").collect()
-        return {r["table_name"]: int(r["new_rows"]) for r in rows}
-
-    def commit(
-        self,
-        counts: Sequence[tuple[str, int]],
-        token: str,
-        attempt: str,
-        pass_id: str | None = None,
-        marks: Mapping[str, int] | None = None,
-    ) -> None:
-        """Publish the attempt's tables together with a single-file commit record.
-
-        `marks` gives the highest cursor value each table's batch holds.
+        Both are taken while the rows are written.  An empty batch writes nothing.
         """
-        marks = dict(marks or {})
-        record = self.spark.createDataFrame(
-            [(t, token, int(n), pass_id, marks.get(t)) for t, n in counts],
-            "table_name string, batch string, new_rows bigint, pass_id string, mark bigint",
-        )
-        self.commit_records(record, attempt)
-
-    def commit_records(self, records: DataFrame, attempt: str) -> None:
-        """Publish many (table, batch) pairs of one attempt with one commit file.
+        if self._known(table):
+            df = positional(df, self.read(table).schema)
+        else:
+            self._create(table, df.schema)
+        seen = Observation()
+        highest = F.max(mark) if mark else F.max(F.lit(None).cast("long"))
+        rows = df.observe(seen, F.count(F.lit(1)).alias("rows"), highest.alias("mark"))
+        rows.withColumn("batch", F.lit(batch)).write.mode("overwrite").insertInto(self._name(table))
+        return seen.get["rows"], seen.get["mark"]
+
+    def clear(self, table: str, batch: str) -> None:
+        """Empty a batch that an unfinished load left behind."""
+        if batch in self.batches(table):
+            self.spark.sql(
+                f"INSERT OVERWRITE {self._name(table)} PARTITION (batch = '{batch}') SELECT * FROM {{none}}",
+                none=self.spark.createDataFrame([], self.read(table).schema),
+            )
 
-        `records` has table_name, batch, new_rows, pass_id and mark; it holds one
-        row per published batch, so it stays small next to the data.
-        """
-        records.select("table_name", "batch", "new_rows", "pass_id", "mark").coalesce(1).write.mode(
-            "errorifexists"
-        ).parquet(f"{self.root}/_commits/attempt={attempt}")
+    @cached_property
+    def _footers(self) -> SparkSession:
+        """A session that answers MAX from the statistics in Parquet footers."""
+        session = self.spark.newSession()
+        session.conf.set("spark.sql.sources.useV1SourceList", "")
+        session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+        return session
+
+    def highest(self, table: str, column: str) -> DataFrame | None:
+        """MAX(column) over a target as a plan that reads file footers, not the column."""
+        if not self.batches(table):
+            return None
+        return self._footers.read.parquet(f"{self.root}/{table}").agg(F.max(column))
 
-    @staticmethod
-    def new_attempt() -> str:
-        return "a" + uuid.uuid4().hex
+    def mark(self, table: str, column: str):
+        """High-water mark of a target; None when it is empty."""
+        highest = self.highest(table, column)
+        return None if highest is None else highest.first()[0]

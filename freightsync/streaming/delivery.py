@@ -3,9 +3,9 @@
 Detail lines and ledger rows arrive as files; each micro-batch is filtered,
 cleaned and appended.  Spark's file sink with a checkpoint location records
 every committed micro-batch, so a restart neither loses nor repeats rows.
-Where a load's dedup must act on each micro-batch, `foreachBatch` writes the
-batch through the replica store, whose commit record makes a replayed
-micro-batch a no-op.
+Where a load's dedup must act on each micro-batch, `foreachBatch` appends the
+batch to the replica as a partition of its own, which a replayed micro-batch
+replaces.
 """
 
 from __future__ import annotations
@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from freightsync.functions.clean import trimmed_key
-from freightsync.operators.relational import descending, filter_after_mark, filter_key_nonblank, keep_last_chain
+from freightsync.operators.relational import (
+    descending,
+    filter_after_mark,
+    filter_key_nonblank,
+    filter_not_null,
+    keep_last_chain,
+)
 from freightsync.plans.loads import clean_columns
 from freightsync.plans.specs import DetailSpec, HeaderSpec, source_columns
 from freightsync.sources.stores import ReplicaStore
@@ -65,10 +71,7 @@ def detail_lines_stream(stream: DataFrame, detail: DetailSpec, header_keys: Data
 
 def header_rows_stream(stream: DataFrame, spec: HeaderSpec, mark: int | None = None) -> DataFrame:
     """Streaming header rows after the mark, cleaned; no dedup (append-only loads)."""
-    rows = filter_after_mark(stream, spec.cursor, mark)
-    for c in spec.not_null:
-        rows = rows.where(F.col(c).isNotNull())
-    return rows.select(*clean_columns(spec.columns))
+    return filter_not_null(filter_after_mark(stream, spec.cursor, mark), spec.not_null).select(*clean_columns(spec.columns))
 
 
 def append_to_files(rows: DataFrame, sink_dir: str, checkpoint_location: str, available_now: bool = True) -> StreamingQuery:
@@ -88,30 +91,17 @@ def append_with_batch_dedup(
     """Append each micro-batch of `spec`'s source after the load's per-batch dedup.
 
     Each micro-batch is cleaned, reduced to the last row per dedup key (key
-    after key) and published as one store batch named after the target, the checkpoint
-    folder and the epoch, so streams never take each other's batches for their
-    own; a replayed epoch whose commit record exists is skipped.
+    after key) and appended as one batch named after the checkpoint folder and the
+    epoch, so streams never take each other's batches for their own, and a
+    replayed epoch replaces its own rows.
     """
-    ties: list[str] = []
     stream_id = hashlib.sha256(checkpoint_location.rstrip("/").encode()).hexdigest()[:16]
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        token = f"{spec.target}-{stream_id}-e{epoch_id}"
-        if store.is_committed(token):
-            return
-        rows = filter_after_mark(batch, spec.cursor, None)
-        for c in spec.not_null:
-            rows = rows.where(F.col(c).isNotNull())
-        rows = rows.select(*clean_columns(spec.columns))
+        rows = filter_not_null(batch, spec.not_null).select(*clean_columns(spec.columns))
         if spec.dedup:
-            rows = keep_last_chain(rows, spec.dedup, descending(ties, spec.cursor))
-        attempt = store.new_attempt()
-        rows.persist()
-        n = rows.count()
-        if n > 0:
-            store.write_attempt(spec.target, rows, token, attempt)
-        rows.unpersist()
-        store.commit([(spec.target, n)], token, attempt)
+            rows = keep_last_chain(rows, spec.dedup, descending([], spec.cursor))
+        store.append(spec.target, rows, f"s{stream_id}-e{epoch_id}")
 
     writer = stream.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint_location)
     writer = writer.trigger(availableNow=True) if available_now else writer

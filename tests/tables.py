@@ -56,8 +56,8 @@ class Tables:
     def sources(self, **tables: list[dict]) -> FrameSources:
         frames = {name: self.table(name, rows) for name, rows in tables.items()}
         # Declared tables a test leaves out are present and empty.
-        from freightsync.plans.specs import SOURCE_TYPES
+        from freightsync.plans.specs import DECLARED_TYPES
 
-        for name in SOURCE_TYPES:
+        for name in DECLARED_TYPES:
             frames.setdefault(name, self.table(name, [], 1))
         return FrameSources(frames)

@@ -11,7 +11,10 @@ import duckdb
 import pytest
 
 from freightsync import jobs
+from freightsync.plans import specs
+from freightsync.plans.loads import detail_batch, header_batch
 from freightsync.plans.sql import reference_sql
+from freightsync.sources.stores import ParquetSources
 
 SQL = reference_sql()
 
@@ -48,13 +51,25 @@ def test_detail_lines_are_ordered_by_trxno(spark, data_dir):
     assert got == sorted(got)
 
 
+def plan_of(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_mark_reaches_the_parquet_scan_and_no_python_udf(spark, data_dir):
-    df = jobs.credit_invoice_batch(spark, f"{data_dir}/sf0.01", mark=5000)
-    plan = df._jdf.queryExecution().executedPlan().toString()
+    plan = plan_of(header_batch(specs.CREDIT_INVOICE, ParquetSources(spark, f"{data_dir}/sf0.01"), 5000))
     assert "GreaterThan(TrxNo,5000)" in plan.replace(" ", "")
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_the_keys_of_a_batch_narrow_the_scan_of_its_lines(spark, data_dir):
+    sources = ParquetSources(spark, f"{data_dir}/sf0.01")
+    headers = header_batch(specs.CREDIT_INVOICE, sources, 5000)
+    plan = plan_of(detail_batch(specs.CREDIT_INVOICE_DETAIL, headers, sources, 10, (5001, 5020))).replace(" ", "")
+    assert "GreaterThanOrEqual(TrxNo,5001)" in plan and "LessThanOrEqual(TrxNo,5020)" in plan
+    plan = plan_of(detail_batch(specs.JOB_COSTING, headers, sources, 10, ("AE1", "AE5"))).replace(" ", "")
+    assert "GreaterThanOrEqual(JobNo,AE1)" in plan and "LessThan(JobNo,AE5!)" in plan
+
+
 def test_approximate_key_cardinality_is_within_five_percent(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     got = {(r["table_name"], r["key_column"]): r for r in jobs.source_key_cardinality_approx(spark, folder).collect()}
@@ -75,13 +90,16 @@ def test_invoice_stream_of_one_file_equals_the_backlog(spark, data_dir):
 
 
 @pytest.mark.parametrize(
-    "name", ["credit_invoice_backlog", "air_export_awb_backlog", "sea_export_cargo_backlog", "job_costing_backlog"]
+    "spec", [specs.CREDIT_INVOICE, specs.AIR_EXPORT_AWB, specs.SEA_EXPORT_BL, specs.CUSTOMS_PRIVILEGE], ids=lambda s: s.name
 )
-def test_backlog_plans_stay_distributed(spark, data_dir, name):
-    df = getattr(jobs, name)(spark, f"{data_dir}/sf0.01")
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "SinglePartition" not in plan
-    assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
-    if name in ("credit_invoice_backlog", "air_export_awb_backlog"):
+def test_backlog_plans_stay_distributed(spark, data_dir, spec):
+    sources = ParquetSources(spark, f"{data_dir}/sf0.01")
+    headers = header_batch(spec, sources, None, None)
+    plans = [plan_of(headers)]
+    if spec.detail is not None:
+        plans.append(plan_of(detail_batch(spec.detail, headers, sources)))
+    for plan in plans:
+        assert "SinglePartition" not in plan
+        assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
         # Dedup groups are trimmed in each task before the shuffle.
         assert "WindowGroupLimit" in plan

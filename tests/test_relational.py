@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -19,9 +20,9 @@ from freightsync.operators.relational import (
     keep_last_chain,
     semi_join_keys,
 )
-from freightsync.operators.runs import _replay, _transfer_table, assign_runs
-from freightsync.operators.sequence import kth_key, prefix_bound, with_position
-from freightsync.sources.stores import CatalogSources, SchemaMismatch, positional, register_views
+from freightsync.operators.runs import _combined, _compact_table, _replay, _step, _table_frame, assign_runs
+from freightsync.operators.sequence import prefix_bound, with_position
+from freightsync.sources.stores import CatalogSources, SchemaMismatch, positional, scan_query
 
 
 def test_soft_delete_filter(spark):
@@ -80,12 +81,18 @@ def test_positions_are_gap_free_across_partitions(spark):
         assert r["cum"] == running
 
 
-def test_kth_key_small_and_distributed(spark):
-    df = spark.createDataFrame([(f"J{i:05d}",) for i in range(300)], "k string").repartition(5)
-    assert kth_key(df, "k", 17) == "J00016"
-    assert kth_key(df, "k", 250, small=10) == "J00249"
-    assert kth_key(df, "k", 301) is None
-    assert kth_key(df, "k", 0) is None
+def test_equal_rows_are_spread_over_tasks_and_numbered_without_gaps(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") < 18_000, "hot").otherwise(F.col("id").cast("string")).alias("k"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = with_position(rows.repartition(8, "k"), [F.col("k").asc()], repeats=True)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [r["pos"] for r in out.orderBy("pos").collect()] == list(range(1, 20_001))
+    hot = [r["pos"] for r in out.where("k = 'hot'").orderBy("pos").collect()]
+    assert hot == list(range(hot[0], hot[0] + 18_000))
+    held = out.where("k = 'hot'").groupBy(F.spark_partition_id()).count().collect()
+    assert len(held) > 1 and max(r["count"] for r in held) < 12_000
 
 
 def brute_force_runs(weights, capacity):
@@ -102,18 +109,20 @@ def brute_force_runs(weights, capacity):
 
 
 @settings(max_examples=60, deadline=None)
-@given(st.lists(st.integers(min_value=1, max_value=7), max_size=40), st.integers(min_value=1, max_value=6))
-def test_transfer_table_composes_like_one_pass(weights, capacity):
-    # Split the headers into chunks at random and compose the per-chunk tables.
-    cut = sorted(random.Random(len(weights)).sample(range(len(weights) + 1), min(3, len(weights) + 1)))
-    chunks = [weights[a:b] for a, b in zip([0, *cut], [*cut, len(weights)]) if b > a]
-    used, runs_before, got = 0, 0, []
-    for chunk in chunks:
-        exits, starts = _transfer_table(np.array(chunk), capacity)
-        run, take = _replay(chunk, capacity, used, runs_before)
-        got.extend(zip(run.tolist(), take.tolist()))
-        used, runs_before = int(exits[used]), runs_before + int(starts[used])
-    assert got == brute_force_runs(weights, capacity)
+@given(st.lists(st.integers(min_value=1, max_value=7), min_size=1, max_size=40), st.integers(min_value=1, max_value=6))
+def test_combined_tables_act_like_their_chunks_in_a_row(weights, capacity):
+    cuts = sorted({0, len(weights), *random.Random(len(weights)).sample(range(len(weights) + 1), 2)})
+    chunks = [weights[a:b] for a, b in zip(cuts, cuts[1:])]
+    tables = []
+    for number, chunk in enumerate(chunks):
+        low, total, *columns = _compact_table(np.array(chunk), capacity)
+        tables.append(_table_frame(0, number, low, total, *columns))
+    whole = _combined(pd.concat(tables), capacity, len(chunks))
+    for used in range(capacity):
+        exits, starts = _step(whole, np.array([used]))
+        runs, take = _replay(np.array(weights), capacity, used, 0)
+        assert starts[0] == runs[-1]
+        assert exits[0] == (used + take.sum()) % capacity
 
 
 def test_assign_runs_matches_brute_force_over_many_chunks(spark):
@@ -121,7 +130,7 @@ def test_assign_runs_matches_brute_force_over_many_chunks(spark):
     weights = [rng.choice([1, 1, 1, 1, 2, 3, 12]) for _ in range(700)]
     trx = sorted(rng.sample(range(1, 100_000), len(weights)))
     df = spark.createDataFrame(list(zip(trx, weights)), "TrxNo long, w long").repartition(4)
-    got = assign_runs(df, "TrxNo", "w", capacity=10, chunk_rows=37).orderBy("TrxNo").collect()
+    got = assign_runs(df, "TrxNo", "w", capacity=10, chunk_rows=37, fan=3).orderBy("TrxNo").collect()
     assert [(r["run"], r["take"]) for r in got] == brute_force_runs(weights, 10)
 
 
@@ -133,12 +142,11 @@ def test_prefix_with_a_null_key_excludes_everything(spark):
     assert prefix_bound(clean, "k", 2, small=1) == ("J2", False)
 
 
-def test_catalog_sources_and_views(spark, tables):
-    tables.table("ivcr1", [{"TrxNo": 5, "RefNo": "A"}, {"TrxNo": 9, "RefNo": "B"}], 1).createOrReplaceTempView("ivcr1")
-    src = CatalogSources(spark)
-    register_views(src, ["ivcr1"])
-    got = spark.sql("SELECT TrxNo FROM ivcr1 WHERE TrxNo > :mark", args={"mark": 6}).collect()
-    assert [r[0] for r in got] == [9]
+def test_queries_over_sources_take_named_parameters(spark, tables):
+    tables.table("ivcr1", [{"TrxNo": 5, "RefNo": "A"}, {"TrxNo": 9, "RefNo": "B' OR 1=1"}], 1).createOrReplaceTempView("ivcr1")
+    query = "SELECT TrxNo FROM {ivcr1} WHERE TrxNo > :mark AND RefNo = :ref"
+    got = scan_query(CatalogSources(spark), ["ivcr1"], query, {"mark": 6, "ref": "B' OR 1=1"})
+    assert [r[0] for r in got.collect()] == [9]
 
 
 def test_assign_runs_with_batches_larger_than_chunks(spark):
