@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from freightsync.llm.scratch import Scratch, saved
+from freightsync.scratch import Scratch, saved
 
 
 @dataclass(frozen=True)

@@ -30,8 +30,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightsync.llm.scratch import Scratch, saved
 from freightsync.llm.words import Block, blocks, mix
+from freightsync.scratch import Scratch, saved
 
 END = np.uint64(0x5DEECE66D1234567)
 BITS_PER_ENTRY = 24

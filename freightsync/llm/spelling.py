@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from freightsync.llm.scratch import Scratch, saved
+from freightsync.scratch import Scratch, saved
 
 #: A run of Latin letters, after A-Z has been put in lower case.
 LETTERS = "[a-zÀ-ÿ]+"

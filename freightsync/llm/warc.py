@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightsync.llm.native import text_of
-from freightsync.llm.scratch import Scratch, result_folder, saved
+from freightsync.scratch import Scratch, result_folder, saved
 
 END = "\r\n\r\n"
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + END
