@@ -21,7 +21,7 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightsync.llm.native import SPACE, text_key, text_of
+from freightsync.llm.native import SPACE, free_name, text_key, text_of
 from freightsync.scratch import saved
 
 WORDS = 5
@@ -138,8 +138,9 @@ def drop_contaminated(
     docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id"
 ) -> DataFrame:
     """The documents without any benchmark item, with all their columns."""
-    found = saved(contained_items(docs, items, id_col, text_col, item_col).select(F.col("text_key").alias("_found_key")).distinct())
-    return docs.join(found, text_key(text_col) == F.col("_found_key"), "left_anti")
+    key = free_name(docs, "found_key")
+    found = saved(contained_items(docs, items, id_col, text_col, item_col).select(F.col("text_key").alias(key)).distinct())
+    return docs.join(found, text_key(text_col) == F.col(key), "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

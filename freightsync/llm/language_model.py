@@ -15,8 +15,8 @@ filter's false hits, about one in a thousand probes.
 
 The model is built in parts by token hash and broadcast in groups of at most
 `most_bytes`.  The logarithm of a text's probability is a sum of terms that need
-one part each, so a model of several groups takes as many passes, and nothing is
-left out at any size.  Null texts are empty; repeated rows, null ids (held out)
+one part each, so a model of several groups takes as many passes over the texts, of
+which only the sums are stored, and nothing is left out at any size.  Null texts are empty; repeated rows, null ids (held out)
 and further columns of any name are allowed.
 """
 
@@ -24,12 +24,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightsync.llm.native import text_key
 from freightsync.llm.words import Block, blocks, mix
 from freightsync.scratch import Scratch, saved
 
@@ -242,33 +244,44 @@ def _groups(model: DataFrame, most_bytes: int) -> Iterator[tuple[int, int]]:
 
 
 def _load(model: DataFrame, low: int, high: int, parts: int) -> Model:
-    rows = model.filter(F.col("part").between(low, high)).orderBy("part").collect()
+    """One group of parts, fetched part by part so that only the group itself is held."""
     edges = [0, *part_edges(parts).tolist(), 2**64]
-    joined = lambda name, kind: np.frombuffer(b"".join(bytes(r[name]) for r in rows), kind)
-    by_part = {r["part"]: len(r["filter"]) // 8 for r in rows}
-    starts = np.concatenate([[0], np.cumsum([by_part.get(k, 1) for k in range(low, high + 1)])])
-    filters = np.zeros(int(starts[-1]), np.uint64)
-    for r in rows:
-        at = starts[r["part"] - low]
-        filters[at : at + by_part[r["part"]]] = np.frombuffer(r["filter"], np.uint64)
+    kinds = {"tokens": np.uint64, "counts": np.int64, "contexts": np.uint64, "masses": np.float64, "filter": np.uint64}
+    held: dict[str, list[np.ndarray]] = {name: [] for name in kinds}
+    words = np.ones(high - low + 1, np.int64)
+    following = low
+    for row in model.filter(F.col("part").between(low, high)).orderBy("part").toLocalIterator():
+        # A part without a row has a filter of one empty word.
+        held["filter"] += [np.zeros(1, np.uint64)] * (row["part"] - following)
+        following = row["part"] + 1
+        words[row["part"] - low] = len(row["filter"]) // 8
+        for name, kind in kinds.items():
+            held[name].append(np.frombuffer(row[name] or b"", kind))
+    held["filter"] += [np.zeros(1, np.uint64)] * (high + 1 - following)
+    whole = {name: np.concatenate([np.zeros(0, kind), *held.pop(name)]) for name, kind in kinds.items()}
     return Model(
         edges[low],
         edges[high + 1] - 1,
-        joined("tokens", np.uint64),
-        joined("counts", np.int64),
-        joined("contexts", np.uint64),
-        joined("masses", np.float64),
-        filters,
+        whole["tokens"],
+        whole["counts"],
+        whole["contexts"],
+        whole["masses"],
+        whole["filter"],
         np.array(edges[low + 1 : high + 1], np.uint64),
-        starts,
+        np.concatenate([[0], np.cumsum(words)]),
     )
 
 
+#: Bytes of text for each part of the model.
+PART_BYTES = 32 << 20
+SUMS = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
+
+
 def score_texts(
     docs: DataFrame,
     training: Column,
     weight: float = 1000.0,
-    most_bytes: int = 160 << 20,
+    most_bytes: int = 128 << 20,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -278,39 +291,46 @@ def score_texts(
     train_tokens, base_score (unigrams) and score, both log10 probabilities.
     """
     spark = docs.sparkSession
-    parts = max(16, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    zero = {"n_tokens": "bigint", "n_known": "bigint", "base_score": "double", "score": "double"}
     source = docs.select(
         F.col(id_col).alias("doc_id"),
         F.coalesce(~training, F.lit(True)).alias("held_out"),
-        *(F.lit(0).cast(kind).alias(name) for name, kind in zero.items()),
+        text_key(text_col).alias("text_key"),
         F.col(text_col).cast("string").alias("text"),
     )
     kind = "part bigint, n bigint, v bigint, tokens binary, counts binary, filter binary, contexts binary, masses binary"
     with Scratch() as scratch:
+        size = source.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+        parts = max(16, size // PART_BYTES)
         counted = _count(source.filter("not held_out").select("text"), parts)
         merged = scratch.save(counted.groupBy("part").applyInArrow(_merge, kind))
         model = scratch.save(merged.drop("contexts", "masses").join(_contexts(merged, parts), "part", "left"))
         n, v = merged.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.sum("v"), F.lit(0))).first()
         groups = list(_groups(model, most_bytes))
-        schema = source.schema
+        sums = []
         for number, (low, high) in enumerate(groups):
-            last = number == len(groups) - 1
-            high = parts - 1 if last else high
+            high = parts - 1 if number == len(groups) - 1 else high
             shared = spark.sparkContext.broadcast(_load(model, low, high, parts))
 
             def add(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
                 for batch in batches:
                     found = [score_block(b, shared.value, n, v, weight) for b in blocks(batch["text"], lower=True)]
-                    columns = dict(zip(batch.schema.names, batch.columns, strict=True))
-                    for name in zero if found else ():
-                        columns[name] = pa.array(columns[name].to_numpy() + np.concatenate([f[name] for f in found]))
-                    yield pa.RecordBatch.from_pydict(columns)
-
-            source = source.mapInArrow(add, schema)
-            if not last:
-                source = scratch.save(source)
-        return saved(source.drop("text").withColumn("train_tokens", F.lit(n).cast("long")))
+                    if found:
+                        columns = [pa.array(np.concatenate([f[name] for f in found]).astype(kind)) for name, kind in SUMS.items()]
+                        yield pa.RecordBatch.from_arrays([batch["text_key"], *columns], ["text_key", *SUMS])
+
+            fields = ", ".join(f"{name} {kind}" for name, kind in SUMS.items())
+            sums.append(scratch.save(source.select("text_key", "text").mapInArrow(add, f"text_key binary, {fields}")))
+            shared.destroy()
+        # A text that several rows have is in each group's sums as often as it has rows.
+        repeats = F.count("*") / len(groups)
+        totals = reduce(DataFrame.unionByName, sums).groupBy("text_key").agg(
+            *((F.sum(name) / repeats).cast(kind).alias(name) for name, kind in SUMS.items())
+        )
+        return saved(
+            source.drop("text").join(totals, "text_key").select(
+                "doc_id", "held_out", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", "score"
+            )
+        )
 
 
 def document_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

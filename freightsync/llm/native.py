@@ -19,6 +19,14 @@ def text_key(name: str) -> Column:
     return F.unhex(F.md5(text_of(name)))
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """`name`, with underscores before it until no column of df has that name in any case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 #: Words of 64 bits in the bitmap of possible_members: a broadcast of some ten megabytes.
 BITMAP_WORDS = 1 << 18
 

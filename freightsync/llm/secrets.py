@@ -2,7 +2,7 @@
 
 Known forms are assignments to words such as `password`, access key ids and long
 runs of hexadecimal digits.  Any other long token is tested for randomness in the
-encoding its characters suggest (hexadecimal, base 32 or base 64): a chi-squared
+encoding its characters suggest (hexadecimal, base 32, 36 or 64): a chi-squared
 test for a uniform alphabet, a runs test about the alphabet's middle, and lag-one
 serial correlation.  Those that pass all three are discoveries only if ordinary
 text would hardly produce them: the ratio of a token's probability as text to that
@@ -23,7 +23,7 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightsync.llm.native import text_of
+from freightsync.llm.native import free_name, text_of
 
 KINDS = ("assign", "access", "hex", "random")
 PATTERNS = {
@@ -40,7 +40,8 @@ MOST_DEVIATION = 3.3
 
 ALPHABETS = {
     16: "0123456789abcdef",
-    32: "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+    32: "abcdefghijklmnopqrstuvwxyz234567",
+    36: "0123456789abcdefghijklmnopqrstuvwxyz",
     64: "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
 }
 #: English letter frequencies in per cent, from a to z.
@@ -63,15 +64,20 @@ def _text_odds() -> list[float]:
 
 def _size(token: Column) -> Column:
     """How many characters the alphabet has that the token seems to be written in."""
-    return F.when(token.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16).when(token.rlike("^[A-Z2-7]+=*$"), 32).otherwise(64)
+    return (
+        F.when(token.rlike("^([0-9a-f]+|[0-9A-F]+)$"), 16)
+        .when(token.rlike("^([a-z2-7]+|[A-Z2-7]+)=*$"), 32)
+        .when(token.rlike("^([0-9a-z]+|[0-9A-Z]+)$"), 36)
+        .otherwise(64)
+    )
 
 
 def _deviation(token: Column) -> Column:
     """The largest standard score of the three tests under uniform random characters."""
     size = _size(token)
-    alphabet = F.when(size == 16, ALPHABETS[16]).when(size == 32, ALPHABETS[32]).otherwise(ALPHABETS[64])
+    alphabet = F.when(size == 16, ALPHABETS[16]).when(size == 32, ALPHABETS[32]).when(size == 36, ALPHABETS[36]).otherwise(ALPHABETS[64])
     plain = F.translate(F.rtrim(F.translate(token, "=", " ")), "-_", "+/")
-    plain = F.when(size == 16, F.lower(plain)).otherwise(plain)
+    plain = F.when(size < 64, F.lower(plain)).otherwise(plain)
     codes = F.transform(F.split(plain, ""), lambda c: F.position(c, alphabet).cast("double") - 1)
     n, k = F.length(plain), size.cast("double")
     zero, none = F.lit(0.0), F.lit(-1.0)
@@ -173,11 +179,12 @@ def with_secrets(docs: DataFrame, text_col: str = "text", to: str = "secrets") -
         _spans(text, "access", lambda m: F.lit(True)),
         _spans(text, "hex", lambda m: F.lit(True)),
     )
-    new = lambda r: ~F.exists("_known", lambda b: (b["start"] < r["stop"]) & (r["start"] < b["stop"]))
+    sure, other = free_name(docs, "known"), free_name(docs, "random")
+    new = lambda r: ~F.exists(sure, lambda b: (b["start"] < r["stop"]) & (r["start"] < b["stop"]))
     return (
-        docs.withColumns({"_known": known, "_random": _spans(text, "random", likely)})
-        .withColumn(to, F.array_sort(F.concat("_known", F.filter("_random", new))))
-        .drop("_known", "_random")
+        docs.withColumns({sure: known, other: _spans(text, "random", likely)})
+        .withColumn(to, F.array_sort(F.concat(sure, F.filter(other, new))))
+        .drop(sure, other)
     )
 
 
@@ -193,8 +200,9 @@ def redact_secrets(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
     rest = lambda a: F.concat(a["out"], F.substring(text, a["at"] + 1, F.length(text)))
-    clean = F.when(F.size("_secrets") > 0, F.aggregate("_secrets", start, step, rest)).otherwise(text)
-    return with_secrets(docs, text_col, "_secrets").withColumn(text_col, clean).select(docs.columns)
+    spans = free_name(docs, "secrets")
+    clean = F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+    return with_secrets(docs, text_col, spans).withColumn(text_col, clean).select(docs.columns)
 
 
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -208,7 +216,8 @@ def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("secrets", lambda s: s["rank"] == KINDS.index(kind))).cast("long")
     return docs.select(
         "doc_id",
-        *(count(kind).alias(f"n_{kind}") for kind in KINDS),
+        *(count(kind).alias(f"n_{kind}") for kind in KINDS[:3]),
         F.sha2(listed(known), 256).alias("base_sha256"),
         listed(F.col("secrets")).alias("spans"),
+        count(KINDS[3]).alias(f"n_{KINDS[3]}"),
     )

@@ -258,3 +258,24 @@ def test_empty_tables(spark, columns):
     assert language_model.score_texts(none, F.lit(True)).count() == 0
     assert decontaminate.contained_items(none, items).count() == 0
     assert secrets.with_secrets(none).count() == 0
+
+
+@pytest.mark.parametrize("alphabet", ["0123456789abcdefghijklmnopqrstuvwxyz", "abcdefghijklmnopqrstuvwxyz234567", "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ"])
+def test_random_keys_of_one_case_are_found(spark, alphabet):
+    """Keys made up for the test, of lengths that the battery once took for uneven base 64."""
+    rng = random.Random(len(alphabet))
+    rows = [(k, " ".join([*prose(k, 30), "".join(rng.choices(alphabet, k=40 + 24 * (k % 3)))])) for k in range(300)]
+    found = secrets.with_secrets(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.filter("size(secrets) = 1").count() >= 290
+
+
+def test_scores_do_not_depend_on_the_number_of_passes(spark):
+    rows = [(k, " ".join(prose(k % 9, 40))) for k in range(80)] + [(90, None), (91, "unseen words only")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    once, often = (
+        {r.doc_id: r for r in language_model.score_texts(table, F.col("doc_id") % 5 != 0, most_bytes=most).collect()}
+        for most in (1 << 30, 1)
+    )
+    assert len(once) == len(often) == len(rows)
+    for k, row in once.items():
+        assert tuple(often[k]) == pytest.approx(tuple(row))
