@@ -11,6 +11,7 @@ MARKUP = re.compile(
     r"""|<[/!?a-z](?:[^<>"']|"[^"<]*"|'[^'<]*')*>|<[/!?a-z][^>]*>""",
     re.S | re.I,
 )
+UNFINISHED = re.compile("<[/!?a-z]", re.I)
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 #: Elements that run on within a line of text.
 INLINE = set(
@@ -35,8 +36,10 @@ def blocks_of(html: str) -> list[tuple[tuple[str, ...], str, float]]:
     """The page's blocks in order: path words, text with single spaces, and the share of it in links.
 
     Text outside any element has an empty path.  Elements that are never closed
-    reach to the end of what surrounds them.
+    reach to the end of what surrounds them.  A tag that the page breaks off is dropped.
     """
+    if UNFINISHED.search(html, html.rfind(">") + 1):
+        html += ">"  # so that the pattern need not look for the end again at every further tag
     out: list[tuple[tuple[str, ...], str, float]] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
     parts: list[str] = []

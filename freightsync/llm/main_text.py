@@ -31,6 +31,8 @@ from freightsync.llm.words import small_batches
 PATH_SIZE, WORD_SIZE, HIDDEN = 192, 16, 12
 INPUTS = PATH_SIZE + WORD_SIZE + 3
 BATCH = 64
+#: Places for blocks, padding included, that one batch of pages may take.
+MOST_CELLS = 20_000
 
 #: Where articles are found, and what else pages show, as opening tags.
 ARTICLES = (
@@ -64,7 +66,7 @@ def features(blocks: list[tuple[tuple[str, ...], str, float]]) -> np.ndarray:
     for row, (path, text, linked) in zip(out, blocks, strict=True):
         for word in path:
             row[_code(word, PATH_SIZE)] = 1
-        words = text[:200].split()
+        words = text.split()
         for word in words:
             row[PATH_SIZE + crc32(word.lower().encode()) % WORD_SIZE] += 1 / len(words)
         row[-3:] = np.log1p(len(text)) / 8, linked, 1
@@ -133,8 +135,10 @@ def article_texts(pages: list[str | None], weights: Weights) -> list[str]:
     found = [[b for b in blocks_of(html or "") if "head" not in b[0][:2]] for html in pages]
     out = [""] * len(pages)
     order = sorted((k for k, blocks in enumerate(found) if blocks), key=lambda k: len(found[k]))
-    for at in range(0, len(order), BATCH):
-        group = order[at : at + BATCH]
+    while order:
+        # Pages of like length go together; all are padded to the longest, so long pages go alone.
+        size = next((n for n in range(1, min(BATCH, len(order))) if (n + 1) * len(found[order[n]]) > MOST_CELLS), BATCH)
+        group, order = order[:size], order[size:]
         x, mask = padded([features(found[k]) for k in group])
         keep = predict(x, mask, weights) > 0
         for column, k in enumerate(group):

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import time
 
 import numpy as np
 import pytest
@@ -106,6 +107,13 @@ def test_blocks_know_their_path_and_links():
     assert blocks == [(("div", ".menu", ".top"), "go", 1.0), ((), "tail", 0.0)]
 
 
+def test_broken_and_very_long_pages_take_time_in_proportion():
+    start = time.perf_counter()
+    assert blocks_of("<p>text</p>" + "<div " * 1_000_000) == [(("p",), "text", 0.0)]
+    assert len(blocks_of("<p>a" * 50_000)) == 50_000
+    assert time.perf_counter() - start < 20
+
+
 def test_conversations_come_back_and_share_their_beginnings(spark):
     # Invented chat turns, some with control strings of templates.
     odd = ["\\### Assistant: </turn> ok", "<turn user>\n\\\\</turn>\n", "\\", "<|endoftext|>", "", None, "é\n" * 30]
