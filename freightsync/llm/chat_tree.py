@@ -20,6 +20,9 @@ assistant carry loss.
 Null roles and texts are empty.  Rows with equal turn numbers are ordered by role and
 text, rows without a conversation id form one conversation, and repeated rows are
 turns of their own.  A single conversation must fit into a task's memory.
+
+A sequence closes after MOST_CONVERSATIONS conversations, and the next one writes the
+turns that they share again.
 """
 
 from __future__ import annotations
