@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from freightsync.operators.relational import filter_after_mark, filter_not_deleted
 from freightsync.operators.sequence import prefix_bound
-from freightsync.plans import billing, drains, loads, reports, shipments, specs
+from freightsync.plans import amendments, billing, customs, drains, loads, reports, shipments, specs
 from freightsync.plans.replicate import GroupLoad, mark_column, publish_drain
 from freightsync.scratch import result_folder, saved
 from freightsync.session import materialize
@@ -395,6 +395,26 @@ def job_margin_check(spark, source_dir, job_no=None) -> DataFrame:
     return billing.job_margins(sources(spark, source_dir), job_no)
 
 
+def shipment_profit(spark, source_dir) -> DataFrame:
+    """Each current shipment's share of its job's profit, by weight."""
+    return shipments.shipment_profit(sources(spark, source_dir))
+
+
+def billing_cube(spark, source_dir) -> DataFrame:
+    """Billed amounts by month, customer and charge, with every subtotal."""
+    return billing.billing_cube(sources(spark, source_dir))
+
+
+def amendment_log(spark, source_dir) -> DataFrame:
+    """What each new version of an invoice or shipping document changed, column by column."""
+    return amendments.amendment_log(sources(spark, source_dir))
+
+
+def export_customs_check(spark, source_dir) -> DataFrame:
+    """Whether the customs privilege of each export booking was approved before the goods left."""
+    return customs.export_customs_check(sources(spark, source_dir))
+
+
 def source_schema_check(spark, source_dir) -> DataFrame:
     """Declared versus found type of every source column the loads read."""
     return reports.source_schema_check(spark, sources(spark, source_dir))

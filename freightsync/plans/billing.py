@@ -55,6 +55,47 @@ def job_margins(sources: Sources, job_no: str | None = None) -> DataFrame:
     return scan_query(sources, ["ivcr1", "plvi1", "jpnl1"], JOB_MARGINS, {"job_no": job_no})
 
 
+# Lines are summed per invoice first, with and without their charge.  Each invoice is then one row
+# in every group, so counting rows counts invoices and no group has to collect their numbers.
+BILLING_CUBE = """
+WITH invoices AS (
+    SELECT TrxNo,
+           CAST(trunc(nullif(EtdDate, TIMESTAMP_NTZ '1900-01-01 00:00:00'), 'MONTH') AS DATE) AS month,
+           nullif(rtrim(BillingPartyCode), '') AS customer,
+           row_number() OVER (
+               PARTITION BY nullif(rtrim(RefNo), ''), CASE WHEN coalesce(rtrim(RefNo), '') = '' THEN TrxNo END
+               ORDER BY TrxNo DESC
+           ) AS nth
+    FROM {ivcr1}
+), charges AS (
+    SELECT TrxNo, nullif(rtrim(ItemCode), '') AS charge, coalesce(LocalAmt, 0) AS amount FROM {ivcr2}
+), billed AS (
+    SELECT TrxNo, charge, grouping(charge) = 0 AS by_charge, count(*) AS lines, sum(amount) AS amount
+    FROM charges
+    GROUP BY GROUPING SETS ((TrxNo, charge), (TrxNo))
+)
+SELECT concat_ws(',', CASE WHEN grouping(month) = 0 THEN 'month' END,
+                      CASE WHEN grouping(customer) = 0 THEN 'customer' END,
+                      CASE WHEN by_charge THEN 'charge' END) AS grouped_by,
+       month, customer, charge,
+       count(*) AS invoices,
+       sum(lines) AS lines,
+       CAST(sum(amount) AS DECIMAL(28,5)) AS amount
+FROM billed JOIN invoices USING (TrxNo)
+WHERE nth = 1
+GROUP BY GROUPING SETS ((by_charge, charge), (by_charge, charge, month), (by_charge, charge, customer),
+                        (by_charge, charge, month, customer))
+"""
+
+
+def billing_cube(sources: Sources) -> DataFrame:
+    """Billed amounts of current invoices for every combination of month, customer and charge, with all subtotals.
+
+    grouped_by names the dimensions of a row; the others are NULL there.
+    """
+    return scan_query(sources, ["ivcr1", "ivcr2"], BILLING_CUBE)
+
+
 def open_items(ledger: DataFrame) -> DataFrame:
     """Invoices of a sales ledger whose receipts and credits do not add up to what was billed.
 
