@@ -221,6 +221,54 @@ def test_benchmark_items_are_judged_by_place(spark):
     assert found == {1: (1.0, False), 2: (1.0, False), 3: (1.0, True)}
 
 
+def test_benchmark_items_in_any_case_and_of_any_length(spark):
+    # Invented questions and documents.
+    items = {
+        1: "Maria had 12 apples and gave Tom 5 of them before they went home.",
+        2: "The Lord Of The Northern Isles",
+        3: "Who painted\tit?",
+        4: " \n",
+        5: "12 13 14 15 16 17",
+    }
+    filler = " ".join(prose(5, 30))
+    texts = {
+        1: f"{filler} {items[1].lower()} {filler}",
+        2: f"{filler} {items[1].upper()}",
+        3: f"{filler} {items[1].replace('Maria', 'Ines').replace('Tom', 'Jan').replace('12', '31')}",
+        4: f"{filler} maria had 70 apples and gave tom 6 of them before they went home.",
+        5: f"{filler} the lord of the northern isles {filler}",
+        6: f"{filler} The Duke Of The Southern Hills {filler}",
+        7: f"{filler}\n WHO painted it? \n{filler}",
+        8: "who\npainted\nit?",
+        9: f"{filler} who painted it? {filler}",
+        10: "12 13 14 15 16 17",
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = decontaminate.contained_items(docs, spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.changed) for r in found.collect()) == [
+        (1, 1, False), (2, 1, False), (3, 1, True), (4, 1, True), (5, 2, False), (7, 3, False), (8, 3, False)
+    ]
+
+
+def test_benchmark_leaks_by_brute_force(spark):
+    # Copies of invented items with some words lost, against a comparison of all windows.
+    rng = random.Random(11)
+    items = {i: " ".join(prose(50 + i, 25)) for i in range(6)}
+    texts = {}
+    for i in range(40):
+        copied = items[i % 6].split()
+        for _ in range(rng.randrange(3)):
+            del copied[rng.randrange(len(copied))]
+        texts[i] = " ".join([*prose(200 + i, rng.randrange(20)), *copied, *prose(300 + i, rng.randrange(20))])
+    windows = lambda text: {tuple(text.lower().split()[k : k + 5]) for k in range(len(text.split()) - 4)}
+    expected = {
+        (d, i) for d, t in texts.items() for i, q in items.items() if len(windows(t) & windows(q)) >= 0.8 * len(windows(q))
+    }
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = decontaminate.contained_items(docs, spark.createDataFrame(list(items.items()), "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected and 0 < len(expected) < 40
+
+
 def test_secrets(spark):
     rng = random.Random(4)
     # Made up for the test; none of these opens anything.
