@@ -76,7 +76,8 @@ def labeller():
     rng = random.Random(1)
     words = ["".join(rng.choices("aeinorst", k=rng.randint(2, 8))) for _ in range(500)]
     texts = [" ".join(rng.choices(words, k=rng.randint(1, 60))) for _ in range(400)]
-    return main_text.fit(texts), texts
+    described = np.array([main_text.text_features(text) for text in texts])
+    return main_text.fit(described, described), described
 
 
 def test_labeller_on_held_out_pages(labeller):
@@ -84,7 +85,7 @@ def test_labeller_on_held_out_pages(labeller):
     rng = np.random.default_rng(123)
     wrong = total = 0
     for _ in range(200):
-        rows, label = main_text._page(texts, rng)
+        rows, label = main_text._page(texts, texts, rng)
         x, mask = main_text.padded([rows])
         wrong += int(((predict(x, mask, weights)[:, 0] > 0) != (label > 0)).sum())
         total += len(label)
@@ -102,6 +103,32 @@ def test_main_text_of_odd_pages(spark, labeller):
     assert [r.text for r in found.collect()] == ["A title\nFirst & real paragraph.\nSecond bold.", "", "", ""]
 
 
+def test_articles_without_marks_are_told_by_their_words_and_lengths(spark):
+    # Invented pages: long paragraphs beside short menu entries and notices.
+    rng = random.Random(6)
+    say = lambda n: " ".join("".join(rng.choices("aeinorst", k=rng.randint(2, 8))) for _ in range(n))
+    pages, articles = [], []
+    for k in range(160):
+        paragraphs = [say(rng.randint(25, 60)) for _ in range(rng.randint(2, 6))]
+        menu, notes = ("".join(f"<li>{say(2)}</li>" for _ in range(5)) for _ in range(2))
+        tag = "article" if k < 80 else "div"
+        body = f"<nav><ul>{menu}</ul></nav><{tag}>{''.join(f'<p>{p}</p>' for p in paragraphs)}</{tag}><footer><ul>{notes}</ul></footer>"
+        pages.append(f'<html class="no-js"><head><title>{say(9)}</title></head><body>{body}</body></html>')
+        articles.append("\n".join(paragraphs))
+    marked = spark.createDataFrame([(p,) for p in pages[:80]] + [(None,), ("",)], "html string")
+    article, other = main_text.sample_blocks(marked, "html", 100, 10_000)
+    assert len(article) == sum(a.count("\n") + 1 for a in articles[:80]) and len(other) == 800
+    found = main_text.article_texts(pages[80:], main_text.fit(article, other))
+    assert sum(f == a for f, a in zip(found, articles[80:], strict=True)) >= 76
+
+
+def test_a_sample_without_pages_or_marks(spark):
+    article, other = main_text.sample_blocks(spark.createDataFrame([], "html string"), "html", 10, 10)
+    assert article.shape == other.shape == (1, main_text.WORD_SIZE + 1)
+    plain = spark.createDataFrame([("<p>one</p><p>two</p>",)], "html string")
+    assert [len(kind) for kind in main_text.sample_blocks(plain, "html", 10, 10)] == [2, 2]
+
+
 def test_blocks_know_their_path_and_links():
     blocks = blocks_of('<div class="Menu top"><a href="x>y">go</a></div>tail')
     assert blocks == [(("div", ".menu", ".top"), "go", 1.0), ((), "tail", 0.0)]
