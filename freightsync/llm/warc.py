@@ -2,17 +2,20 @@
 
 A capture whose payload equals that of another is written as a revisit that names
 the capture with the smallest id, without the payload.  Archives are gzipped text
-files that Spark writes, one per task.
+files that Spark writes, each of a bounded number of records.
 
-Reading an archive gives a run of captures, sorted by url key and time.  Runs are
-merged as an external merge does it: every task gets one range of keys from all
-runs and merges its pieces of the runs with a loser tree, which finds the next
-capture with one comparison per level.  The result is ordered by url key, time and
-id across partitions.
+Reading an archive gives a run of captures, sorted by url key and time and cut into
+blocks.  Runs are merged as an external merge does it: every task gets one range of
+keys from all runs, and their blocks arrive in the order in which they begin.  What
+comes before the newest block's beginning is complete and passes through a loser tree,
+which finds the next capture with one comparison per level.  So a task holds at most
+one block of every run, and never more than its range, whose size does not depend on
+the number of captures.  The result is ordered by url key, time and id across
+partitions, and names the archive and the place in it where each record begins.
 
 Null payloads are empty; null urls have an empty key; null ids are kept and never
 referred to unless no equal payload has an id.  Repeated rows are all kept and of
-one type.  Further columns of any name are ignored.
+one type.  Further columns of any name are ignored.  No captures give no history.
 """
 
 from __future__ import annotations
@@ -21,7 +24,8 @@ import base64
 import gzip
 import hashlib
 import io
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,8 +37,18 @@ from freightsync.scratch import Scratch, result_folder, saved
 END = "\r\n\r\n"
 HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + END
 HEX_DIGITS, BASE32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
-CAPTURE = "url_key string, captured_at string, capture_id string, url string, payload_bytes bigint, payload_digest string, record_type string, refers_to string"
-NAMES = [part.split()[0] for part in CAPTURE.split(", ")]
+RECORDS_PER_ARCHIVE = 5_000
+BLOCK = 500  # captures of a run that are merged together
+RANGE = 200_000  # captures in one task of the merge
+ORDER = ["url_key", "captured_at", "capture_id"]
+SINCE = ["since_key", "since_time", "since_id"]  # the first capture of a block
+CAPTURE = pa.schema(
+    [(name, pa.string()) for name in (*ORDER, "url")]
+    + [("payload_bytes", pa.int64())]
+    + [(name, pa.string()) for name in ("payload_digest", "record_type", "refers_to", "archive")]
+    + [("position", pa.int64())]
+)
+RUN = pa.schema([*CAPTURE, *[pa.field(name, pa.string()) for name in SINCE]])
 
 
 def sha1_base32(text: Column) -> Column:
@@ -48,7 +62,9 @@ def _one_line(value: Column) -> Column:
     return F.replace(F.replace(value, F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
 
 
-def write_archives(captures: DataFrame, path: str, least_revisit: int = 0) -> None:
+def write_archives(
+    captures: DataFrame, path: str, least_revisit: int = 0, records_per_archive: int = RECORDS_PER_ARCHIVE
+) -> None:
     """Write (capture_id, url, captured_at, payload) as archives in the folder `path`.
 
     Payloads of fewer than `least_revisit` bytes are always written in full.
@@ -81,7 +97,8 @@ def write_archives(captures: DataFrame, path: str, least_revisit: int = 0) -> No
             F.lit(END + HTTP),
             F.when(again, "").otherwise(F.col("payload")),
         )
-        record.select(text.alias("value")).write.option("lineSep", END).option("compression", "gzip").text(path)
+        archives = record.select(text.alias("value")).write.option("maxRecordsPerFile", records_per_archive)
+        archives.option("lineSep", END).option("compression", "gzip").text(path)
 
 
 def url_key(url: str) -> str:
@@ -90,9 +107,10 @@ def url_key(url: str) -> str:
     return ",".join(reversed(host.lower().split("."))) + ")" + slash + rest
 
 
-def read_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Headers and payload of every record of a gzipped archive."""
+def read_records(archive: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
+    """Place in the unpacked archive, headers and payload of every record of a gzipped archive."""
     with gzip.GzipFile(fileobj=io.BytesIO(archive)) as source:
+        position = 0
         while source.readline():
             headers = {}
             while line := source.readline().decode().rstrip("\r\n"):
@@ -100,10 +118,11 @@ def read_records(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
                 headers[key] = value
             block = source.read(int(headers["Content-Length"]))
             source.read(len(END))
-            yield headers, block.partition(END.encode())[2]
+            yield position, headers, block.partition(END.encode())[2]
+            position = source.tell()
 
 
-def _capture(headers: dict[str, str], payload: bytes) -> tuple:
+def _capture(archive: str, position: int, headers: dict[str, str], payload: bytes) -> tuple:
     bare = lambda name: headers.get(name, "")[len("<urn:capture:") : -1] or None
     revisit = headers["WARC-Type"] == "revisit"
     digest = headers["WARC-Payload-Digest"].removeprefix("sha1:")
@@ -120,6 +139,8 @@ def _capture(headers: dict[str, str], payload: bytes) -> tuple:
         digest,
         headers["WARC-Type"],
         bare("WARC-Refers-To"),
+        archive,
+        position,
     )
 
 
@@ -127,22 +148,28 @@ def _order(capture: tuple) -> tuple:
     return capture[0], capture[1], capture[2] or ""
 
 
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(column, field.type) for column, field in zip(zip(*rows, strict=True), schema, strict=True)], schema=schema
+    )
+
+
+def _fields(schema: pa.Schema) -> str:
+    return ", ".join(f"{field.name} {'bigint' if field.type == pa.int64() else 'string'}" for field in schema)
+
+
 def read_runs(spark: SparkSession, path: str) -> DataFrame:
-    """The captures of every archive, sorted within it; `run` names the archive."""
+    """The captures of every archive, sorted within it, with the first capture of their block."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for name, archive in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                run = sorted((_capture(*r) for r in read_records(archive.as_buffer())), key=_order)
-                if run:
-                    columns = [pa.array(c) for c in zip(*run, strict=True)]
-                    table = pa.RecordBatch.from_arrays([pa.array([name] * len(run)), *columns], ["run", *NAMES])
-                    yield table.cast(schema)
-
-    kinds = [pa.int64() if n == "payload_bytes" else pa.string() for n in NAMES]
-    schema = pa.schema([("run", pa.string()), *zip(NAMES, kinds, strict=True)])
+                run = sorted((_capture(name, *r) for r in read_records(archive.as_buffer())), key=_order)
+                for start in range(0, len(run), BLOCK):
+                    yield _batch([row + run[start][:3] for row in run[start : start + BLOCK]], RUN)
+
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
-    return files.select("path", "content").mapInArrow(read, f"run string, {CAPTURE}")
+    return files.select("path", "content").mapInArrow(read, _fields(RUN))
 
 
 def merge_runs(runs: list[list[tuple]]) -> Iterator[tuple]:
@@ -178,25 +205,42 @@ def merge_runs(runs: list[list[tuple]]) -> Iterator[tuple]:
             node //= 2
 
 
+def merge_blocks(arrivals: Iterable[list[tuple]]) -> Iterator[list[tuple]]:
+    """Merge the runs of (capture..., first capture of its block) while they arrive.
+
+    Blocks arrive in the order of their first captures, those of a run in its order.
+    No later capture can precede the newest block, so all up to its beginning are merged.
+    """
+    width = len(CAPTURE)
+    waiting: dict[str, list[tuple]] = {}
+    for rows in arrivals:
+        for row in rows:
+            waiting.setdefault(row[width - 2], []).append(row[:width])
+        since = _order(rows[-1][width:])
+        ready = []
+        for archive, run in list(waiting.items()):
+            end = bisect_right(run, since, key=_order)
+            ready.append(run[:end])
+            waiting[archive] = run[end:]
+            if end == len(run):
+                del waiting[archive]
+        yield list(merge_runs(ready))
+    yield list(merge_runs(list(waiting.values())))
+
+
 def capture_history(spark: SparkSession, path: str) -> DataFrame:
     """All captures of the archives in `path`, ordered by url key, time and id."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs: dict[str, list[tuple]] = {}
-        for batch in batches:
-            rows = zip(*(batch[name].to_pylist() for name in NAMES), strict=True)
-            for name, row in zip(batch["run"].to_pylist(), rows, strict=True):
-                runs.setdefault(name, []).append(row)
-        merged = list(merge_runs(list(runs.values())))
-        if merged:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, kind) for c, kind in zip(zip(*merged, strict=True), kinds, strict=True)], NAMES
-            )
-
-    kinds = [pa.int64() if n == "payload_bytes" else pa.string() for n in NAMES]
-    order = ["url_key", "captured_at", "capture_id"]
+        arrivals = (list(zip(*(c.to_pylist() for c in batch.columns), strict=True)) for batch in batches if batch.num_rows)
+        for merged in merge_blocks(arrivals):
+            if merged:
+                yield _batch(merged, CAPTURE)
+
     runs = saved(read_runs(spark, path))
-    return runs.repartitionByRange(*order).sortWithinPartitions("run", *order).mapInArrow(merge, CAPTURE)
+    tasks = max(runs.count() // RANGE + 1, spark.sparkContext.defaultParallelism)
+    ranges = runs.repartitionByRange(tasks, *ORDER, "archive", "position")
+    return ranges.sortWithinPartitions(*SINCE, "archive", *ORDER).mapInArrow(merge, _fields(CAPTURE))
 
 
 def page_captures(spark: SparkSession, sf_dir: str) -> DataFrame:

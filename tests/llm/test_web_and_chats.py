@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import random
 import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from freightsync.llm import chat_tree, main_text, url_filters, warc
 from freightsync.llm.html_blocks import blocks_of
@@ -71,6 +73,51 @@ def test_loser_tree_merges_any_number_of_runs():
         assert list(warc.merge_runs(runs)) == sorted(row for run in runs for row in run)
 
 
+def test_blocks_are_merged_while_they_arrive():
+    rng = random.Random(2)
+    width, size, rows = len(warc.CAPTURE), 20, []
+    for archive in ("a", "b", "c"):
+        # Half of the captures are of one url, some of them repeated.
+        keys = sorted((rng.choice(["hot", f"u{k:04}"]), f"{rng.randint(0, 999):03}", str(k % 50)) for k in range(2_000))
+        run = [(*key, *[None] * (width - 5), archive, k) for k, key in enumerate(keys)]
+        rows += [row + run[k - k % size][:3] for k, row in enumerate(run)]
+    rows.sort(key=lambda row: (row[width:], row[width - 2], row[:3]))
+    given, merged, most = 0, [], 0
+
+    def arrivals():
+        nonlocal given
+        for start in range(0, len(rows), 50):
+            given += len(rows[start : start + 50])
+            yield rows[start : start + 50]
+
+    for part in warc.merge_blocks(arrivals()):
+        merged += part
+        most = max(most, given - len(merged))
+    assert [row[:3] for row in merged] == sorted(row[:3] for row in rows)
+    assert len(set(merged)) == len(rows)
+    assert most <= 3 * size
+
+
+def test_history_of_many_small_archives_finds_each_record(spark, tmp_path):
+    path = str(tmp_path / "archives")
+    rows = [(k, "http://hot.example/" if k % 3 else f"http://h{k}.example/", f"page {k}") for k in range(300)]
+    pages = spark.createDataFrame(rows, "capture_id long, url string, payload string").withColumn(
+        "captured_at", F.timestamp_seconds(F.lit(1_000) - F.col("capture_id"))
+    )
+    warc.write_archives(pages, path, records_per_archive=7)
+    found = warc.capture_history(spark, path).collect()
+    order = [(r.url_key, r.captured_at, r.capture_id) for r in found]
+    assert order == sorted(order) and sorted(int(r.capture_id) for r in found) == list(range(300))
+    assert len({r.archive for r in found}) >= 300 / 7
+    for r in found[::50]:
+        with gzip.open(r.archive.removeprefix("file:")) as archive:
+            archive.seek(r.position)
+            record = archive.read(2_000).split(b"WARC/1.1")[1].decode()
+        assert f"<urn:capture:{r.capture_id}>" in record and record.rstrip().endswith(f"page {r.capture_id}")
+    warc.write_archives(pages.limit(0), str(tmp_path / "none"))
+    assert warc.capture_history(spark, str(tmp_path / "none")).count() == 0
+
+
 @pytest.fixture(scope="module")
 def labeller():
     rng = random.Random(1)
