@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from freightsync.operators.relational import filter_after_mark, filter_not_deleted
 from freightsync.operators.sequence import prefix_bound
-from freightsync.plans import amendments, billing, customs, drains, loads, reports, shipments, specs
+from freightsync.plans import amendments, billing, customs, drains, loads, parties, reports, shipments, specs
 from freightsync.plans.replicate import GroupLoad, mark_column, publish_drain
 from freightsync.scratch import result_folder, saved
 from freightsync.session import materialize
@@ -415,6 +415,11 @@ def export_customs_check(spark, source_dir) -> DataFrame:
     return customs.export_customs_check(sources(spark, source_dir))
 
 
+def party_directory(spark, source_dir) -> DataFrame:
+    """All companies that the documents name, with their spellings and roles."""
+    return parties.party_directory(sources(spark, source_dir))
+
+
 def source_schema_check(spark, source_dir) -> DataFrame:
     """Declared versus found type of every source column the loads read."""
     return reports.source_schema_check(spark, sources(spark, source_dir))

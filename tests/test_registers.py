@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from freightsync.plans import amendments, billing, customs, reports, shipments
+from freightsync.plans import amendments, billing, customs, parties, reports, shipments
 from tests.tables import dec, ts
 
 
@@ -213,3 +213,22 @@ def test_customs_check_takes_the_last_entry_and_the_first_approval(tables):
         ("sea", "K1", 1, ts("2024-05-01"), 2, approved, None, "late"),
         ("sea", "K3", 2, None, 0, None, None, "missing"),
     ]
+
+
+def test_parties_are_told_apart_by_letters_marks_and_numbers(tables):
+    src = tables.sources(
+        jmjm2=[{"JobNo": "J", "LineItemNo": k, "CustomerName": name} for k, name in enumerate(["abc CO.LTD", None, " .-", ""])],
+        aeaw1=[
+            {"TrxNo": 1, "CustomerName": "ABC Co., Ltd.", "ConsigneeName": "ABC Co., Ltd.", "ShipperName": "Müller"},
+            {"TrxNo": 2, "DeliveryAgentName": "Muller", "ShipperName": "MÜLLER"},
+        ],
+        sebk1=[{"BookingNo": "B", "BookingCustomerName": "กำไร 1"}] * 2,
+        sibl1=[{"TrxNo": 1, "NotifyName": "กำไร(1)"}],
+        plvx1=[{"RefNo": "R", "VendorName": "abc co ltd"}],
+    )
+    assert found(parties.party_directory(src)) == [
+        ("abccoltd", "ABC Co., Ltd.", 3, 2, 1, 0, 0, 0, 1),
+        ("muller", "Muller", 1, 0, 0, 0, 1, 0, 0),
+        ("müller", "MÜLLER", 2, 0, 0, 2, 0, 0, 0),
+        ("กำไร1", "กำไร 1", 2, 2, 0, 0, 0, 1, 0),
+    ]
