@@ -405,6 +405,11 @@ def billing_cube(spark, source_dir) -> DataFrame:
     return billing.billing_cube(sources(spark, source_dir))
 
 
+def vendor_balance(spark, source_dir) -> DataFrame:
+    """What is still owed to each vendor on the VAT receipts of its invoices, by currency."""
+    return billing.vendor_balances(sources(spark, source_dir))
+
+
 def amendment_log(spark, source_dir) -> DataFrame:
     """What each new version of an invoice or shipping document changed, column by column."""
     return amendments.amendment_log(sources(spark, source_dir))

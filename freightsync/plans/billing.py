@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightsync.functions.clean import blank_to_null, rounded_measure, trimmed_key
+from freightsync.plans.parties import party_key
 from freightsync.sources.stores import Sources, scan_query
 
 # Invoices with one reference are amendments of each other, and the last one counts.  Invoices
@@ -127,3 +128,34 @@ def open_items(ledger: DataFrame) -> DataFrame:
         )
         .where(F.col("open_amount") != 0)
     )
+
+
+def vendor_balances(sources: Sources) -> DataFrame:
+    """What the VAT receipts of each vendor add up to, what was paid on them, and what is still owed, by currency.
+
+    Receipts count if the vendor invoice they refer to exists, however often it was amended;
+    a missing payment is 0.  Vendors are told apart as in the party directory, under the first
+    of their spellings by code point; receipts without a name count together.
+    """
+    reference = trimmed_key(blank_to_null(F.col("RefNo"))).alias("reference")
+    amount = lambda *names: sum((F.coalesce(F.col(c), F.lit(0)) for c in names), F.lit(0)).cast("decimal(24,5)")
+    receipts = sources.table("plvx1").select(
+        reference,
+        F.nullif(party_key(F.col("VendorName")), F.lit("")).alias("vendor_key"),
+        F.col("VendorName").alias("name"),
+        trimmed_key(blank_to_null(F.col("CurrCode"))).alias("currency"),
+        amount("TotalExmAmt", "TotalStdAmt", "TotalVatAmt", "TotalZeroAmt").alias("due"),
+        amount("PaidAmt").alias("paid"),
+    )
+    total = lambda c: F.sum(c).cast("decimal(28,5)")
+    return (
+        receipts.join(sources.table("plvi1").select(reference), "reference", "left_semi")
+        .groupBy("vendor_key", "currency")
+        .agg(
+            F.min(F.when(F.col("vendor_key").isNotNull(), F.col("name"))).alias("vendor_name"),
+            F.count("*").alias("receipts"),
+            total("due").alias("due"),
+            total("paid").alias("paid"),
+        )
+        .withColumn("owed", (F.col("due") - F.col("paid")).cast("decimal(28,5)"))
+    )

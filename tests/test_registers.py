@@ -232,3 +232,24 @@ def test_parties_are_told_apart_by_letters_marks_and_numbers(tables):
         ("müller", "MÜLLER", 2, 0, 0, 2, 0, 0, 0),
         ("กำไร1", "กำไร 1", 2, 2, 0, 0, 0, 1, 0),
     ]
+
+
+def test_vendor_balances_count_each_receipt_of_an_amended_invoice_once(tables):
+    src = tables.sources(
+        plvi1=[{"TrxNo": 1, "RefNo": "R1"}, {"TrxNo": 2, "RefNo": "R1 "}, {"TrxNo": 3, "RefNo": " "}, {"TrxNo": 4, "RefNo": None}],
+        plvx1=[
+            {"RefNo": "R1 ", "VendorName": "A Co.", "CurrCode": "THB", "TotalStdAmt": dec("100"), "TotalVatAmt": dec("7"), "PaidAmt": dec("50")},
+            {"RefNo": "R1", "VendorName": "a co", "CurrCode": "THB ", "TotalZeroAmt": dec("1"), "PaidAmt": None},
+            {"RefNo": "R1", "VendorName": "a co", "CurrCode": "", "PaidAmt": dec("2")},
+            {"RefNo": "R1", "VendorName": " ", "CurrCode": "USD", "TotalExmAmt": dec("3")},
+            {"RefNo": "R2", "VendorName": "A Co.", "TotalStdAmt": dec("9")},
+            {"RefNo": None, "VendorName": "A Co.", "TotalStdAmt": dec("9")},
+            {"RefNo": " ", "VendorName": "A Co.", "TotalStdAmt": dec("9")},
+        ],
+    )
+    n = lambda x: Decimal(x).quantize(Decimal("0.00001"))
+    assert found(billing.vendor_balances(src)) == [
+        ("aco", "THB", "A Co.", 2, n(108), n(50), n(58)),
+        ("aco", None, "a co", 1, n(0), n(2), n(-2)),
+        (None, "USD", None, 1, n(3), n(0), n(3)),
+    ]
