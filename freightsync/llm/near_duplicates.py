@@ -12,8 +12,9 @@ Groups are the connected components of those links.  Equal texts are one node,
 so copies cost nothing.  The members of a bucket are first compared with its lowest
 and its highest one, which joins most groups.  Where a large bucket stays in several
 groups, its texts are dealt anew by longer bands of further registers, which part texts
-that only share a passage, and compared with representatives of their new buckets.  No
-step makes pairs of all members of a bucket, so the work grows with the number of texts.
+that only share a passage, and compared with representatives of their new buckets.  That
+joins most of what belongs together; an exact join on rare windows then finds every link
+that is left between the groups, so no member of a bucket goes without its partners.
 
 Words are compared without regard to the case of A-Z.  Texts of one to four
 words have one window, all their words.  Null counts as an empty text; texts
@@ -28,7 +29,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from freightsync.llm.components import components
@@ -192,8 +193,10 @@ def _dealt_anew(sets: DataFrame, deal: int) -> DataFrame:
     return sets.mapInArrow(run, "node bigint, bucket bigint")
 
 
-def _further_links(links: DataFrame, grouped: DataFrame, sets: DataFrame, least: float, scratch: Scratch) -> DataFrame:
-    """The groups after dealing the texts of `sets` anew.
+def _further_links(
+    links: DataFrame, grouped: DataFrame, sets: DataFrame, least: float, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The links and groups after dealing the texts of `sets` anew.
 
     Each deal has longer bands, so its buckets hold fewer texts that are not similar.
     A member is compared with two representatives of its bucket, which each bucket
@@ -232,7 +235,49 @@ def _further_links(links: DataFrame, grouped: DataFrame, sets: DataFrame, least:
         sets = scratch.save(sets.join(left, "node"))
         if not sets.limit(1).count():
             break
-    return grouped
+    return links, grouped
+
+
+def _window_rows(sets: DataFrame) -> DataFrame:
+    """One row per text and window (node, gram), with the number of the text's windows (size)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            held = [np.frombuffer(x.as_buffer(), np.uint32) for x in batch["grams"]]
+            sizes = np.array([len(x) for x in held], np.int64)
+            columns = [np.repeat(batch["node"].to_numpy(), sizes), np.concatenate(held).view(np.int32), np.repeat(sizes, sizes)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "gram", "size"])
+
+    return sets.mapInArrow(run, "node bigint, gram int, size bigint")
+
+
+def _links_between_groups(sets: DataFrame, grouped: DataFrame, least: float, scratch: Scratch) -> DataFrame:
+    """Every link between texts of `sets` that are in different groups.
+
+    Similar texts share at least `least` of the larger one's windows.  With the windows of
+    each text in one order, rarest first, they thus share one before the last that many,
+    so only texts that meet there are compared.  Windows of a single text meet nothing, but
+    take up places.
+    """
+    rows = scratch.save(_window_rows(sets))
+    common = rows.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1")
+    own = Window.partitionBy("node")
+    needed = F.ceil(F.col("size") * least - 1e-6)
+    first = scratch.save(
+        rows.join(common, "gram")
+        .withColumn("place", F.row_number().over(own.orderBy("n", "gram")))
+        .withColumn("held", F.count("*").over(own))
+        .filter(F.col("place") <= F.col("held") - needed + 1)
+        .join(grouped, "node", "left")
+        .select("node", "gram", "size", F.coalesce("component", "node").alias("component"))
+    )
+    mixed = first.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    first = scratch.save(first.join(mixed.select("gram"), "gram"))
+    a, b = first.alias("a"), first.alias("b")
+    near_size = F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * least - 1e-6
+    met = a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.component") < F.col("b.component")) & near_size)
+    pairs = scratch.save(met.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
+    return scratch.save(_similar(pairs, sets, least))
 
 
 def _linked_texts(docs: DataFrame, signed: DataFrame, rules: NearDuplicateRules, scratch: Scratch) -> DataFrame:
@@ -281,7 +326,10 @@ def _linked_texts(docs: DataFrame, signed: DataFrame, rules: NearDuplicateRules,
     mixed = _ends(candidates.filter("wide").join(ends, "b"))
     unsettled = scratch.save(grams.join(mixed, "node"))
     if unsettled.limit(1).count():
-        grouped = _further_links(links, grouped, unsettled, rules.similarity, scratch)
+        links, grouped = _further_links(links, grouped, unsettled, rules.similarity, scratch)
+        rest = _links_between_groups(unsettled, grouped, rules.similarity, scratch)
+        if rest.limit(1).count():
+            grouped = scratch.save(components(links.unionByName(rest), scratch))
     named = scratch.save(
         texts.select("node", "text_key", "first_id")
         .join(grouped, "node", "left")

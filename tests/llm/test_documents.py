@@ -68,8 +68,13 @@ def test_groups_are_those_of_all_similar_pairs(docs):
     assert Counter(r.doc_id for r in kept.collect()) == Counter(label(ids) for ids in members.values())
 
 
-def test_similar_texts_within_a_large_bucket_are_found(spark):
-    """All texts share a passage, so most pairs lie between unrelated texts in their buckets."""
+@pytest.mark.parametrize("deals", [near_duplicates.DEALS, ()])
+def test_similar_texts_within_a_large_bucket_are_found(spark, monkeypatch, deals):
+    """All texts share a passage, so most pairs lie between unrelated texts in their buckets.
+
+    Links that no further deal brings together are found too.
+    """
+    monkeypatch.setattr(near_duplicates, "DEALS", deals)
     passage = prose(6, 300)
     rows = []
     for k in range(40):
