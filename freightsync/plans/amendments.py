@@ -55,7 +55,7 @@ def version_links(sources: Sources) -> DataFrame:
     order = [F.col("source_table"), F.col("document"), F.col("TrxNo")]
     numbered = with_position(reduce(DataFrame.unionByName, documents), order)
     before = numbered.select("source_table", "document", (F.col("pos") + 1).alias("pos"), F.col("TrxNo").alias("previous_trxno"))
-    return numbered.join(before, ["pos", "source_table", "document"]).select("source_table", "TrxNo", "previous_trxno")
+    return numbered.join(before.hint("merge"), ["pos", "source_table", "document"]).select("source_table", "TrxNo", "previous_trxno")
 
 
 def amendment_log(sources: Sources) -> DataFrame:
@@ -66,8 +66,9 @@ def amendment_log(sources: Sources) -> DataFrame:
         rows = sources.table(table)
         fields = [f for f in rows.schema.fields if f.name not in ("TrxNo", *keys)]
         values = F.array(*[shown(f) for f in fields])
-        new = rows.select("TrxNo", values.alias("new"))
-        old = rows.select(F.col("TrxNo").alias("previous_trxno"), values.alias("old"))
+        # Whole rows as text take far more memory than their files suggest, so neither side is broadcast.
+        new = rows.select("TrxNo", values.alias("new")).hint("merge")
+        old = rows.select(F.col("TrxNo").alias("previous_trxno"), values.alias("old")).hint("merge")
         names = F.array(*[F.lit(f.name).alias("column_name") for f in fields]).alias("column_name")
         pairs = links.where(F.col("source_table") == table).join(new, "TrxNo").join(old, "previous_trxno")
         compared = pairs.select("source_table", "TrxNo", "previous_trxno", names, "new", "old")

@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from freightsync.plans import amendments, billing, customs, parties, reports, shipments
+from freightsync.plans.specs import source_columns
+from freightsync.sources.stores import FrameSources
 from tests.tables import dec, ts
 
 
@@ -185,6 +189,14 @@ def test_log_compares_each_version_with_the_one_before(tables):
     ]
 
 
+def test_versions_are_compared_without_a_broadcast_of_whole_rows(spark):
+    value = lambda name, kind: F.col("id") if name == "TrxNo" else F.lit("A" if kind == "string" else None)
+    rows = lambda table: spark.range(3).select(*[value(*c).cast(c[1]).alias(c[0]) for c in source_columns(table)])
+    log = amendments.amendment_log(FrameSources({table: rows(table) for table in amendments.DOCUMENT_KEYS}))
+    plan = log._jdf.queryExecution().sparkPlan().toString().splitlines()
+    assert [line for line in plan if "BroadcastHashJoin" in line and "_seq_part" not in line] == []
+
+
 def test_customs_check_takes_the_last_entry_and_the_first_approval(tables):
     approval = lambda n, booking, day, privilege=None: {
         "TrxNo": n, "BookingNo": booking, "ApproveDateTime": day and ts(day), "CustomsPrivilege": privilege
