@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from freightsync.operators.relational import (
     descending,
+    exclude_keys,
     filter_key_nonblank,
     filter_not_deleted,
     filter_not_null,
@@ -59,6 +60,14 @@ def test_semi_join_ignores_trailing_spaces_and_nulls(spark):
     assert got == ["A", "A", "A  "]
 
 
+def test_only_key_sets_of_a_known_small_size_are_broadcast(spark):
+    lines, keys = (spark.range(5).select(F.col("id").cast("string").alias("k")) for _ in range(2))
+    plan = lambda df: df._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan(semi_join_keys(lines, "k", keys, "k", bound=10))
+    assert "BroadcastHashJoin" not in plan(semi_join_keys(lines, "k", keys, "k"))
+    assert "BroadcastHashJoin" not in plan(exclude_keys(lines, "k", keys, "k"))
+
+
 def test_positional_append_matches_by_position(spark):
     df = spark.createDataFrame([("x", 1)], "b string, a int")
     target = spark.createDataFrame([], "a string, b int").schema
