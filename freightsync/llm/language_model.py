@@ -144,7 +144,7 @@ def score_block(block: Block, model: Model, n: int, v: int, weight: float) -> di
     share = (count + 0.1) / (n + 0.1 * (v + 1))
     pairs = VALUES[model.levels(pair_keys(tokens[own], before[own]))]
     after = inside(before)
-    mass = _lookup(model.contexts, model.masses, before[after] >> np.uint64(32))
+    mass = _lookup(model.contexts, model.masses, (before[after] >> np.uint64(32)).astype(np.uint32))
     total = lambda row, x: np.bincount(row, x, block.rows)
     return {
         "n_tokens": total(rows[own], None),
@@ -222,7 +222,7 @@ def _contexts(merged: DataFrame, parts: int) -> DataFrame:
 
     def merge(table: pa.Table) -> pa.Table:
         keys, masses = summed(_joined(table["contexts"], np.uint64), _joined(table["masses"], np.float64))
-        return pa.table({"part": table["part"][:1], "contexts": [keys.tobytes()], "masses": [masses.tobytes()]})
+        return pa.table({"part": table["part"][:1], "contexts": [keys.astype(np.uint32).tobytes()], "masses": [masses.tobytes()]})
 
     kind = "part bigint, contexts binary, masses binary"
     return merged.select("contexts", "masses").mapInArrow(deal, kind).groupBy("part").applyInArrow(merge, kind)
@@ -246,7 +246,7 @@ def _groups(model: DataFrame, most_bytes: int) -> Iterator[tuple[int, int]]:
 def _load(model: DataFrame, low: int, high: int, parts: int) -> Model:
     """One group of parts, fetched part by part so that only the group itself is held."""
     edges = [0, *part_edges(parts).tolist(), 2**64]
-    kinds = {"tokens": np.uint64, "counts": np.int64, "contexts": np.uint64, "masses": np.float64, "filter": np.uint64}
+    kinds = {"tokens": np.uint64, "counts": np.int64, "contexts": np.uint32, "masses": np.float64, "filter": np.uint64}
     held: dict[str, list[np.ndarray]] = {name: [] for name in kinds}
     words = np.ones(high - low + 1, np.int64)
     following = low
@@ -263,7 +263,8 @@ def _load(model: DataFrame, low: int, high: int, parts: int) -> Model:
         edges[low],
         edges[high + 1] - 1,
         whole["tokens"],
-        whole["counts"],
+        # Every Python worker holds the group, so counts take no more bytes than the highest needs.
+        whole["counts"].astype(np.min_scalar_type(int(whole["counts"].max(initial=0)))),
         whole["contexts"],
         whole["masses"],
         whole["filter"],
@@ -272,8 +273,8 @@ def _load(model: DataFrame, low: int, high: int, parts: int) -> Model:
     )
 
 
-#: Bytes of text for each part of the model.
-PART_BYTES = 32 << 20
+#: Bytes of text for each part of the model.  One task merges a part's counts in some ten times their size.
+PART_BYTES = 8 << 20
 SUMS = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score": "double"}
 
 
@@ -281,7 +282,7 @@ def score_texts(
     docs: DataFrame,
     training: Column,
     weight: float = 1000.0,
-    most_bytes: int = 128 << 20,
+    most_bytes: int = 96 << 20,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:

@@ -179,6 +179,14 @@ def test_pairs_seen_once_count(spark):
     assert scored[4].score == pytest.approx(sum(math.log10((p + 2 * share(c)) / (m + 2)) for p, c, m in terms))
 
 
+def test_counts_of_a_loaded_model_take_few_bytes(spark):
+    arrays = [np.arange(3, dtype=np.uint64), np.array([1, 2, 200]), np.zeros(1, np.uint64), np.arange(3, dtype=np.uint32), np.ones(3)]
+    kind = "part long, tokens binary, counts binary, filter binary, contexts binary, masses binary"
+    model = language_model._load(spark.createDataFrame([(0, *(bytearray(a.tobytes()) for a in arrays))], kind), 0, 0, 1)
+    assert model.counts.tolist() == [1, 2, 200] and model.counts.nbytes == 3
+    assert model.contexts.tolist() == [0, 1, 2] and model.contexts.nbytes == 12
+
+
 def test_filter_returns_quantised_counts():
     keys = np.random.default_rng(1).integers(0, 2**63, 20_000).astype(np.uint64)
     levels = np.arange(20_000) % 9
