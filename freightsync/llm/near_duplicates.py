@@ -13,8 +13,8 @@ so copies cost nothing.  The members of a bucket are first compared with its low
 and its highest one, which joins most groups.  Where a large bucket stays in several
 groups, its texts are dealt anew by longer bands of further registers, which part texts
 that only share a passage, and compared with representatives of their new buckets.  That
-joins most of what belongs together; an exact join on rare windows then finds every link
-that is left between the groups, so no member of a bucket goes without its partners.
+joins most of what belongs together.  Counting windows then shows which texts may still have
+a link to another group, and those are compared with all members of narrow buckets.
 
 Words are compared without regard to the case of A-Z.  Texts of one to four
 words have one window, all their words.  Null counts as an empty text; texts
@@ -24,6 +24,7 @@ columns of any name are allowed.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -176,9 +177,8 @@ def _similar(pairs: DataFrame, grams: DataFrame, least: float) -> DataFrame:
 DEALS = ((8, 40), (12, 100))
 
 
-def _dealt_anew(sets: DataFrame, deal: int) -> DataFrame:
+def _dealt_anew(sets: DataFrame, size: int, bands: int, deal: int) -> DataFrame:
     """The buckets of each text (node, bucket) by registers that no earlier deal has used."""
-    size, bands = DEALS[deal]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -204,7 +204,7 @@ def _further_links(
     """
     for deal in range(len(DEALS)):
         members = (
-            scratch.save(_dealt_anew(sets, deal))
+            scratch.save(_dealt_anew(sets, *DEALS[deal], deal))
             .join(grouped, "node", "left")
             .select("node", "bucket", F.coalesce("component", "node").alias("component"))
         )
@@ -251,31 +251,53 @@ def _window_rows(sets: DataFrame) -> DataFrame:
     return sets.mapInArrow(run, "node bigint, gram int, size bigint")
 
 
+#: Each count of shared windows tells sizes of texts apart in steps of this factor, first coarsely.
+SIZE_STEPS = (1.1, 1.02, 1.02)
+#: Registers per band, and bands, of the last deal.  Texts of similarity 0.8 agree in none of the
+#: bands once in 20,000 times.
+LAST_DEAL = (15, 280)
+
+
+def _within_reach(rows: DataFrame, least: float, scratch: Scratch) -> DataFrame:
+    """The windows of those texts that may be similar to a text of another group.
+
+    Similar texts share at least `least / (1 + least)` of the sum of their sizes.  So a text can
+    only have a link to texts of some size if that many of its windows occur in other groups'
+    texts of that size.  Each window is counted once per size, however many texts hold it.
+    What is left out leaves fewer windows for the others, hence the repetition.
+    """
+    for factor in SIZE_STEPS:
+        step = math.log(factor)
+        reach = math.ceil(-math.log(least) / step) + 1
+        place = F.floor(F.log("size") / step + 1e-9)
+        held = rows.groupBy("gram", place.alias("other")).agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        possible = (
+            rows.join(held, "gram")
+            .filter((F.abs(place - F.col("other")) <= reach) & F.expr("low <> component or high <> component"))
+            .groupBy("node", "size", "other")
+            .agg(F.count("*").alias("shared"))
+            .filter(F.col("shared") >= (F.col("size") + F.exp(F.col("other") * step)) * least / (1 + least) - 1e-6)
+        )
+        rows = scratch.save(rows.join(possible.select("node").distinct(), "node"))
+    return rows
+
+
 def _links_between_groups(sets: DataFrame, grouped: DataFrame, least: float, scratch: Scratch) -> DataFrame:
-    """Every link between texts of `sets` that are in different groups.
+    """The links between texts of `sets` that are in different groups.
 
-    Similar texts share at least `least` of the larger one's windows.  With the windows of
-    each text in one order, rarest first, they thus share one before the last that many,
-    so only texts that meet there are compared.  Windows of a single text meet nothing, but
-    take up places.
+    Most texts turn out to have none by counting their windows.  The others are dealt by long
+    bands, whose buckets hold few texts that are not similar, and all members of a bucket that
+    are in different groups are compared.
     """
-    rows = scratch.save(_window_rows(sets))
-    common = rows.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1")
-    own = Window.partitionBy("node")
-    needed = F.ceil(F.col("size") * least - 1e-6)
-    first = scratch.save(
-        rows.join(common, "gram")
-        .withColumn("place", F.row_number().over(own.orderBy("n", "gram")))
-        .withColumn("held", F.count("*").over(own))
-        .filter(F.col("place") <= F.col("held") - needed + 1)
-        .join(grouped, "node", "left")
-        .select("node", "gram", "size", F.coalesce("component", "node").alias("component"))
-    )
-    mixed = first.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    first = scratch.save(first.join(mixed.select("gram"), "gram"))
-    a, b = first.alias("a"), first.alias("b")
-    near_size = F.least("a.size", "b.size") >= F.greatest("a.size", "b.size") * least - 1e-6
-    met = a.join(b, (F.col("a.gram") == F.col("b.gram")) & (F.col("a.component") < F.col("b.component")) & near_size)
+    group = F.coalesce("component", "node").alias("component")
+    rows = scratch.save(_window_rows(sets).join(grouped, "node", "left").select("node", "gram", "size", group))
+    left = _within_reach(rows, least, scratch).select("node", "component").distinct()
+    left = scratch.save(sets.join(left, "node"))
+    members = scratch.save(_dealt_anew(left, *LAST_DEAL, len(DEALS))).join(left.select("node", "component"), "node")
+    mixed = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    members = scratch.save(members.join(mixed.select("bucket"), "bucket"))
+    a, b = members.alias("a"), members.alias("b")
+    met = a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.component") < F.col("b.component")))
     pairs = scratch.save(met.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
     return scratch.save(_similar(pairs, sets, least))
 

@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 from freightsync.llm import decontaminate, language_model, near_duplicates, packing, quality, secrets
 from freightsync.llm.tokens import encode, load_ranks, rank_encoder, vocabulary_path
+from freightsync.scratch import Scratch
 
 SCHEMA = "doc_id long, text string, _word string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -86,6 +87,30 @@ def test_similar_texts_within_a_large_bucket_are_found(spark, monkeypatch, deals
     assert found == {i: i // 2 * 2 for i in found}
 
 
+def test_texts_with_a_common_origin_are_not_all_compared(spark, monkeypatch):
+    """Each text changes other words of one origin; only the last is similar to another, the first."""
+    origin, rng, rows = prose(7, 200), random.Random(8), []
+    for node in range(80):
+        words = list(origin)
+        for k in rng.sample(range(5, 195, 8), 6):
+            words[k] = f"changed{node}"
+        rows.append((node, " ".join(words)))
+    rows.append((80, rows[0][1] + " end"))
+    sets = near_duplicates._window_sets(spark.createDataFrame(rows, "node long, text string"), near_duplicates.NearDuplicateRules())
+    similar, compared = near_duplicates._similar, []
+
+    def counted(pairs, *more):
+        compared.append(pairs.count())
+        return similar(pairs, *more)
+
+    monkeypatch.setattr(near_duplicates, "_similar", counted)
+    grouped = spark.createDataFrame([], "node long, component long")
+    with Scratch() as scratch:
+        links = near_duplicates._links_between_groups(sets, grouped, 0.8, scratch).collect()
+    assert [tuple(x) for x in links] == [(0, 80)]
+    assert sum(compared) < len(rows)
+
+
 def test_repeated_lines_do_not_part_similar_texts(spark):
     rows = []
     for k in range(5):
