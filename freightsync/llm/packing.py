@@ -21,7 +21,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -74,42 +73,25 @@ def plan(counts: dict[int, int], capacity: int) -> list[Run]:
     return runs
 
 
-def _numbered(pieces: DataFrame) -> DataFrame:
-    """Add the task that made each row, and the row's number among that task's rows of its length."""
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: dict[int, int] = {}
-        task = TaskContext.get().partitionId()
-        for batch in batches:
-            length = batch["length"].to_numpy()
-            order = np.argsort(length, kind="stable")
-            values, starts, sizes = np.unique(length[order], return_index=True, return_counts=True)
-            nth = np.empty(len(length), np.int64)
-            before = np.array([seen.get(v, 0) for v in values.tolist()], np.int64)
-            nth[order] = np.arange(len(length)) + np.repeat(before - starts, sizes)
-            seen.update(zip(values.tolist(), (before + sizes).tolist(), strict=True))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(np.full(len(length), task)), pa.array(nth)],
-                [*batch.schema.names, "_task", "_nth"],
-            )
-
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return pieces.mapInArrow(number, f"{fields}, _task bigint, _nth bigint")
+#: monotonically_increasing_id() counts a task's rows below this bit and tasks above it.
+TASK_BIT = 33
 
 
 def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Give every row of `pieces`, by its column `length`, a sequence_id and an offset there.
 
     Lengths are from 1 to `capacity`.  The pieces are stored once, since their
-    numbers must stay as they are between counting and placing.
+    numbers must stay as they are between counting and placing.  Each task stores its
+    pieces by length, so those of one length have consecutive numbers.
     """
-    stored = saved(_numbered(pieces))
-    by_task = saved(stored.groupBy("length", "_task").agg(F.count("*").alias("n")))
+    stored = saved(pieces.sortWithinPartitions("length").withColumn("_nth", F.monotonically_increasing_id()))
+    task = F.shiftright("_nth", TASK_BIT).alias("_task")
+    by_task = saved(stored.groupBy("length", task).agg(F.count("*").alias("n"), F.min("_nth").alias("_first")))
     counts = {r["length"]: r["n"] for r in by_task.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     runs = sorted(plan(counts, capacity), key=lambda r: (r.length, r.first_rank))
     table = np.array([(r.length, r.first_rank, r.first_sequence, r.offset) for r in runs], np.int64).reshape(-1, 4).T
     before = F.sum("n").over(Window.partitionBy("length").orderBy("_task")) - F.col("n")
-    starts = saved(by_task.select("length", "_task", before.alias("_before")))
+    starts = saved(by_task.select("length", "_task", (before - F.col("_first")).alias("_before")))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lengths, ranks, sequences, offsets = table
@@ -126,7 +108,7 @@ def pack(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
                 [*batch.schema.names[:-1], "sequence_id", "offset"],
             )
 
-    ranked = stored.join(starts, ["length", "_task"]).select(
+    ranked = stored.withColumn("_task", task).join(starts, ["length", "_task"]).select(
         *(stored[c] for c in pieces.columns), (F.col("_before") + F.col("_nth")).alias("_rank")
     )
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)

@@ -177,6 +177,16 @@ def test_packing_an_empty_table(docs):
     assert packing.pack(packing.token_pieces(docs.limit(0))).count() == 0
 
 
+def test_pieces_are_stored_with_one_python_worker_per_task(docs, monkeypatch, capsys):
+    """A second worker beside the tokenizer's would take memory on every executor."""
+    stored, save = [], packing.saved
+    monkeypatch.setattr(packing, "saved", lambda df: stored.append(df) or save(df))
+    packing.pack(packing.token_pieces(docs))
+    capsys.readouterr()
+    stored[0].explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+
+
 def test_scores(spark):
     rows = [(k, " ".join(["The", "cat", "sat", *prose(k % 7, 5)])) for k in range(60)] + [(60, None), (61, "never seen")]
     table = spark.createDataFrame(rows, "doc_id long, text string")
